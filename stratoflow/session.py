@@ -22,7 +22,11 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session uses for checkpoints and written tables."""
+    """The shared folder the session uses for checkpoints and written tables.
+
+    This is the session's checkpoint folder (``spark.checkpoint.dir``); a
+    session without one falls back to a folder inside its SQL warehouse.
+    """
     root = None
     try:
         root = spark.sparkContext.getCheckpointDir()
@@ -31,11 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write intermediate tables need "
-            "a shared folder; set it on the session or call "
-            "sparkContext.setCheckpointDir(path)"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stratoflow_checkpoints"
     return root.rstrip("/")
 
 
@@ -76,11 +76,12 @@ def join_summary(
 ) -> DataFrame:
     """Join a large relation to a per-group summary computed from it.
 
-    The summary is checkpointed (so it is computed once), its row count is
-    checked, and it is broadcast only when it holds at most ``max_rows`` rows;
-    otherwise the join is left to the planner as a shuffled join.
+    The summary is written once to the checkpoint folder (so it is computed
+    once and its lineage is cut), its row count is checked, and it is broadcast
+    only when it holds at most ``max_rows`` rows; otherwise the join is left to
+    the planner as a shuffled join.
     """
-    summary = summary.checkpoint(eager=True)
+    summary = materialize(summary, run_folder(big.sparkSession, "summaries"))
     small_enough = summary.limit(max_rows + 1).count() <= max_rows
     if small_enough:
         summary = F.broadcast(summary)
