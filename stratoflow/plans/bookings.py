@@ -368,3 +368,15 @@ def approx_top_charges(spark: SparkSession, data_dir: str, share: float = 0.05)
     per_text = slots.groupBy("charge").agg(F.count(F.lit(1)).cast("double").alias("slots"))
     total = per_text.agg(F.sum("slots")).first()[0] or 0.0
     return per_text.where(F.col("slots") >= share * total)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over a view named ``booking_cells``; the tests compare the
+# latest-cell job with it.
+
+LATEST_CELLS_SQL = """
+SELECT row_key, family, qualifier, version, seq, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                               ORDER BY version DESC, seq DESC) AS rn
+  FROM booking_cells) WHERE rn = 1
+"""

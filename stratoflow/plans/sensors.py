@@ -201,3 +201,69 @@ def sensor_window_extrema(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windowed stream stopped after part of the feed and restarted from its checkpoint."""
     return _stream_windows(spark, data_dir, "sensor_stream_restart", stops=1)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over a view named ``sensor_lines``, stating what the jobs
+# above return; the tests compare each job with its statement.
+
+_EPOCH_SQL = (
+    "CASE WHEN strpos(value, chr(9)) > 0 AND regexp_full_match("
+    "trim(regexp_extract(value, '^([^\\t]*)\\t', 1), ' '), '[0-9]{1,10}') "
+    "THEN CAST(trim(regexp_extract(value, '^([^\\t]*)\\t', 1), ' ') AS BIGINT) END"
+)
+_READING_SQL = (
+    "CASE WHEN regexp_extract(value, '(?s).*Dm=([0-9]+)', 1) <> '' "
+    "THEN try_cast(regexp_extract(value, '(?s).*Dm=([0-9]+)', 1) AS INTEGER) END"
+)
+
+READINGS_SQL = f"""
+SELECT station, received_at, to_timestamp(epoch) AS event_time, reading FROM (
+  SELECT station, received_at, {_EPOCH_SQL} AS epoch, {_READING_SQL} AS reading FROM sensor_lines)
+WHERE epoch IS NOT NULL AND reading IS NOT NULL
+"""
+
+_WINDOWED_SQL = f"""
+SELECT station, reading, s AS start_epoch FROM (
+  SELECT station, reading, epoch - epoch % 5 AS s FROM ({READINGS_SQL.replace('to_timestamp(epoch) AS event_time', 'epoch')})
+  UNION ALL
+  SELECT station, reading, epoch - epoch % 5 - 5 AS s FROM ({READINGS_SQL.replace('to_timestamp(epoch) AS event_time', 'epoch')}))
+"""
+
+WINDOW_COUNTS_SQL = f"""
+SELECT station, to_timestamp(start_epoch) AS window_start, to_timestamp(start_epoch + 10) AS window_end,
+       CAST(count(*) AS BIGINT) AS readings
+FROM ({_WINDOWED_SQL}) GROUP BY station, start_epoch
+"""
+
+GLOBAL_WINDOW_EXTREMA_SQL = f"""
+SELECT to_timestamp(start_epoch) AS window_start, to_timestamp(start_epoch + 10) AS window_end,
+       CAST(count(*) AS BIGINT) AS readings, min(reading) AS min_reading, max(reading) AS max_reading
+FROM ({_WINDOWED_SQL}) GROUP BY start_epoch
+"""
+
+TUMBLING_EXTREMA_SQL = f"""
+SELECT station, to_timestamp(epoch - epoch % 60) AS minute, CAST(count(*) AS BIGINT) AS readings,
+       min(reading) AS min_reading, max(reading) AS max_reading, avg(reading) AS mean_reading
+FROM ({READINGS_SQL.replace('to_timestamp(epoch) AS event_time', 'epoch')})
+GROUP BY station, epoch - epoch % 60
+"""
+
+RECORD_TYPE_COUNTS_SQL = f"""
+SELECT station, to_timestamp(epoch - epoch % 3600) AS hour,
+       regexp_extract(value, '(?s)^[^\\t]*\\t([^,]*)', 1) AS record_type, CAST(count(*) AS BIGINT) AS lines
+FROM (SELECT *, {_EPOCH_SQL} AS epoch FROM sensor_lines) WHERE epoch IS NOT NULL
+GROUP BY ALL
+"""
+
+STATION_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT station, {_EPOCH_SQL} AS t FROM sensor_lines),
+p AS (SELECT *, lead(t) OVER (PARTITION BY station ORDER BY t) AS nxt FROM d WHERE t IS NOT NULL)
+SELECT station, to_timestamp(t) AS gap_start, to_timestamp(nxt) AS gap_end, nxt - t AS gap_seconds
+FROM p WHERE nxt - t > 60
+"""
+
+STREAM_DEDUP_SQL = """
+SELECT station, value, min(received_at) AS first_received, CAST(count(*) AS BIGINT) AS copies
+FROM sensor_lines GROUP BY station, value
+"""

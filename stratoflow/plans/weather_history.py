@@ -242,3 +242,89 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return df.groupBy("country").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "country", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named like the input tables, stating what the
+# reports above return; the tests compare each report with its statement.
+
+_LOCAL_TS_SQL = (
+    "CASE WHEN regexp_full_match(location.localtime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}') "
+    "THEN try_strptime(location.localtime, '%Y-%m-%d %H:%M') END"
+)
+
+_TREND_ROWS_SQL = f"""
+    SELECT country, location.name AS name,
+           date_diff('day', DATE '2026-04-01', CAST(lt AS DATE)) AS x, "current".temp_c AS y
+    FROM (SELECT *, {_LOCAL_TS_SQL} AS lt FROM weather_history)
+    WHERE country IS NOT NULL AND hour(lt) BETWEEN 6 AND 22
+"""
+
+COUNTRY_TREND_SQL = f"""
+WITH r AS ({_TREND_ROWS_SQL}),
+m AS (SELECT country, avg(x) AS xbar, avg(y) AS ybar FROM r GROUP BY country)
+SELECT country,
+       sum(CASE WHEN y IS NOT NULL THEN (x - xbar) * (y - ybar) END)
+         / NULLIF(sum((x - xbar) * (x - xbar)), 0) AS beta
+FROM r JOIN m USING (country) GROUP BY country
+"""
+
+COUNTRY_TREND_PAIRWISE_SQL = f"""
+WITH r AS (SELECT * FROM ({_TREND_ROWS_SQL}) WHERE y IS NOT NULL),
+m AS (SELECT country, avg(x) AS xbar, avg(y) AS ybar FROM r GROUP BY country)
+SELECT country, sum((x - xbar) * (y - ybar)) / NULLIF(sum((x - xbar) * (x - xbar)), 0) AS beta
+FROM r JOIN m USING (country) GROUP BY country
+"""
+
+CITY_TREND_SQL = f"""
+WITH r AS (SELECT * FROM ({_TREND_ROWS_SQL}) WHERE name IS NOT NULL),
+m AS (SELECT country, name, avg(x) AS xbar, avg(y) AS ybar FROM r GROUP BY country, name)
+SELECT country, name, CAST(count(*) AS BIGINT) AS observations,
+       sum(CASE WHEN y IS NOT NULL THEN (x - xbar) * (y - ybar) END)
+         / NULLIF(sum((x - xbar) * (x - xbar)), 0) AS beta
+FROM r JOIN m USING (country, name) GROUP BY country, name
+"""
+
+PARTITION_COUNTS_SQL = """
+SELECT country, CAST(count(*) AS BIGINT) AS rows FROM weather_history GROUP BY country
+"""
+
+DAILY_COUNTRY_WEATHER_SQL = f"""
+SELECT country, CAST(lt AS DATE) AS local_date, CAST(count(*) AS BIGINT) AS observations,
+       CAST(count("current".temp_c) AS BIGINT) AS readings, min("current".temp_c) AS min_temp_c,
+       max("current".temp_c) AS max_temp_c, avg("current".temp_c) AS mean_temp_c
+FROM (SELECT *, {_LOCAL_TS_SQL} AS lt FROM weather_history)
+WHERE country IS NOT NULL AND lt IS NOT NULL
+GROUP BY country, CAST(lt AS DATE)
+"""
+
+CONDITION_COUNTS_SQL = """
+SELECT country, "current".condition.text AS condition_text, CAST(count(*) AS BIGINT) AS observations
+FROM weather_history WHERE country IS NOT NULL GROUP BY ALL
+"""
+
+KEY_DUPLICATES_SQL = """
+SELECT country, "current".last_updated AS last_updated, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT location.name) AS BIGINT) AS cities,
+       CAST(count(DISTINCT snapshot_time) AS BIGINT) AS snapshots
+FROM weather_history
+WHERE country IS NOT NULL AND "current".last_updated IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LATEST_LOCALTIME_SQL = f"""
+SELECT country, max(lt) AS latest_localtime
+FROM (SELECT *, {_LOCAL_TS_SQL} AS lt FROM weather_history)
+WHERE country IS NOT NULL AND lt IS NOT NULL GROUP BY country
+"""
+
+OBSERVATION_GAPS_SQL = """
+WITH d AS (
+  SELECT DISTINCT country, location.name AS name, "current".last_updated_epoch AS t
+  FROM weather_history
+  WHERE country IS NOT NULL AND location.name IS NOT NULL AND "current".last_updated_epoch IS NOT NULL),
+p AS (SELECT *, lead(t) OVER (PARTITION BY country, name ORDER BY t) AS nxt FROM d)
+SELECT country, name, to_timestamp(t) AS gap_start, to_timestamp(nxt) AS gap_end,
+       (nxt - t) / 3600.0 AS gap_hours
+FROM p WHERE nxt - t > 3600
+"""

@@ -3,9 +3,10 @@
 Rows are flattened (nested fields in declared order, plus flags marking NULL
 structs), written as ``|``-separated text in one folder per ``country`` value
 (the NULL country included), and read back against the declared flat schema,
-then re-nested.  Quoting keeps ``|``, quotes and line breaks inside values; an
-unquoted empty field is NULL and a quoted empty field is empty text, so NULL
-and empty text stay apart.  Doubles are written in their shortest exact form
+then re-nested.  Quoting keeps ``|``, quotes and line breaks inside values; NULL is
+written as the marker backslash-N and empty text as a quoted empty field, so
+NULL and empty text stay apart (a text value equal to the marker reads back as
+NULL).  Doubles are written in their shortest exact form
 and timestamps with microseconds, so values read back equal.
 """
 
@@ -27,6 +28,8 @@ _TEXT_OPTIONS = {
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
     "nanValue": "NaN",
+    # NULL is written as an unquoted \N, empty text as a quoted empty field.
+    "nullValue": "\\N",
 }
 
 

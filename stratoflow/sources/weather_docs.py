@@ -8,8 +8,9 @@ string that is not blank and ``current.last_updated`` is a string.
 Values take the declared observation types.  A missing member, or a member
 holding another JSON type than declared, becomes NULL; undeclared members are
 ignored; text is kept exactly as sent.  Parsing runs entirely inside the JVM:
-one strict parse (``try_parse_json``) decides whether the body is exactly one
-JSON value, and one typed parse (``from_json``) extracts the fields.
+one strict parse (``try_parse_json`` of the body wrapped in brackets) decides
+whether the body is exactly one JSON value, and one typed parse
+(``from_json``) extracts the fields.
 """
 
 from __future__ import annotations
@@ -124,16 +125,22 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     an ``error`` member) or ``missing_key`` (no usable country or update time).
     """
     text = F.col(body)
-    strict = F.try_parse_json(text)
+    # Wrapped in brackets, a strict parse fails on trailing text or a second
+    # value glued on, and a second value after a comma becomes element [1].
+    strict = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.col("_strict").isNotNull() & F.expr("variant_get(_strict, '$[1]') IS NULL")
     parsed = F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS)
     out = (
-        docs.withColumn("_strict_ok", strict.isNotNull())
+        docs.withColumn("_strict", strict)
+        .withColumn("_strict_ok", single)
         .withColumn("_parsed", parsed)
         .withColumn("location", _restore(F.col("_parsed.location"), LOCATION_TYPE))
         .withColumn("current", _restore(F.col("_parsed.current"), CURRENT_TYPE))
     )
-    # A strictly valid JSON text is an object exactly when it opens with a brace.
-    is_object = F.col("_strict_ok") & text.rlike(r"^[ \t\r\n]*\{")
+    # One strictly valid JSON value is an object exactly when it is braced.
+    is_object = (
+        F.col("_strict_ok") & text.rlike(r"^[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*$")
+    )
     # Blank means nothing left after trimming white space, Unicode spaces included.
     country_ok = F.coalesce(F.col("location.country").rlike(_NOT_BLANK), F.lit(False))
     key_ok = (
@@ -147,7 +154,7 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
         .when(F.col("_parsed.error").isNotNull(), F.lit("error_body"))
         .when(~key_ok, F.lit("missing_key"))
     )
-    return out.withColumn("reject_reason", reason).drop("_strict_ok", "_parsed")
+    return out.withColumn("reject_reason", reason).drop("_strict", "_strict_ok", "_parsed")
 
 
 def valid_documents(parsed: DataFrame) -> DataFrame:
