@@ -31,6 +31,17 @@ _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _JSON_IO = {"timestampFormat": _TS_FORMAT, "ignoreNullFields": "false"}
 
 
+def batch_writers(spark: SparkSession) -> int:
+    """Number of tasks writing batch folders.
+
+    A landing batch holds one fetch round (at most one document per place), so
+    its size is bounded by the number of places and whole batches can be
+    hashed to writer tasks without creating a straggler; several writers keep
+    the per-folder file commits in parallel.
+    """
+    return max(spark.sparkContext.defaultParallelism, 1)
+
+
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """All landed documents, with ``batch_id`` taken from the batch folder."""
     try:
@@ -58,7 +69,7 @@ def land_documents(docs: DataFrame, landing: str) -> None:
     present = landed_batches(spark, landing)
     new = envelope.join(present, "batch_id", "left_anti")
     (
-        new.hint("rebalance", "batch_id")
+        new.repartition(batch_writers(spark), "batch_id")
         .write.mode("append")
         .partitionBy("batch_id")
         .options(**_JSON_IO, timeZone="UTC")
