@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stratoflow.operators.flatten import flatten_observations
 from stratoflow.plans.warehouse import WeatherWarehouse, new_rows_only, stamp
 from stratoflow.session import read_table, run_folder
-from stratoflow.sources.landing import as_lines, read_landing
+from stratoflow.sources.landing import as_lines, batch_writers, read_landing
 from stratoflow.sources.weather_docs import (
     parse_documents,
     rejected_documents,
@@ -76,7 +76,7 @@ def weather_doc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "weather_doc_rejects") + "/rejects"
     rejected_documents(parsed_documents(spark, data_dir)).select(
         "doc_id", "batch_id", F.col("reject_reason").alias("reason"), "body"
-    ).write.partitionBy("batch_id").parquet(out)
+    ).repartition(batch_writers(spark), "batch_id").write.partitionBy("batch_id").parquet(out)
     return spark.read.parquet(out).select("doc_id", "batch_id", "reason", "body")
 
 
