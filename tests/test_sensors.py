@@ -28,3 +28,18 @@ def test_late_lines_match_brute_force(spark, small_dir):
     got = sensors.sensor_late_lines(spark, small_dir).collect()
     assert len(got) == len(want)
     assert sorted(r.value for r in got) == sorted(want.value)
+
+
+def test_streaming_dedup_drops_resent_copies(spark, small_dir):
+    from stratoflow.session import run_folder
+    from stratoflow.streaming.sensor_stream import deduplicate_feed, land_lines
+
+    lines = read_table(spark, small_dir, "sensor_lines")
+    folder = run_folder(spark, "test_dedup")
+    land_lines(lines, f"{folder}/feed", files=4)
+    deduplicate_feed(spark, f"{folder}/feed", f"{folder}/table", f"{folder}/checkpoint",
+                     horizon="1 day").awaitTermination()
+    out = spark.read.parquet(f"{folder}/table")
+    distinct = lines.select("station", "value").distinct().count()
+    assert out.count() == distinct
+    assert out.select("station", "value").distinct().count() == distinct
