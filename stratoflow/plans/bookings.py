@@ -370,7 +370,7 @@ def approx_top_charges(spark: SparkSession, data_dir: str, share: float = 0.05)
     return per_text.where(F.col("slots") >= share * total)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statement over a view named ``booking_cells``; the tests compare the
 # latest-cell job with it.
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the reports that plain SQL can state, keyed by report name."""
+"""Expected-result SQL of the reports that plain SQL can state, keyed by report name."""
 
 from stratoflow.plans import bookings, sensors, weather_history
 

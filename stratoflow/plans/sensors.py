@@ -203,7 +203,7 @@ def sensor_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_windows(spark, data_dir, "sensor_stream_restart", stops=1)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over a view named ``sensor_lines``, stating what the jobs
 # above return; the tests compare each job with its statement.
 

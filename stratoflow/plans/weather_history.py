@@ -244,7 +244,7 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over views named like the input tables, stating what the
 # reports above return; the tests compare each report with its statement.
 

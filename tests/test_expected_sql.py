@@ -1,8 +1,8 @@
-"""Each report that plain SQL can state equals its reference SQL run in DuckDB."""
+"""Each report that plain SQL can state equals its expected-result SQL run in DuckDB."""
 
 import pytest
 
-from stratoflow.plans import bookings, reference_sql, sensors, weather_history
+from stratoflow.plans import bookings, expected_sql, sensors, weather_history
 from tests.helpers import duck, normalized
 
 MODULES = [weather_history, sensors, bookings]
@@ -16,12 +16,12 @@ def _query(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.ORACLE))
+@pytest.mark.parametrize("name", sorted(expected_sql.ORACLE))
 @pytest.mark.parametrize("folder", ["mid", "odd"])
-def test_matches_reference_sql(spark, mid_dir, odd_dir, name, folder):
+def test_matches_expected_sql(spark, mid_dir, odd_dir, name, folder):
     data_dir = mid_dir if folder == "mid" else odd_dir
     got = normalized(_query(name)(spark, data_dir).collect())
     con = duck(data_dir, TABLES)
-    want = normalized(con.execute(reference_sql.ORACLE[name]).fetchall())
+    want = normalized(con.execute(expected_sql.ORACLE[name]).fetchall())
     assert len(got) == len(want)
     assert got == want

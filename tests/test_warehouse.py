@@ -61,7 +61,7 @@ def test_batch_order_load_equals_one_batch_at_a_time(spark, small_dir):
     assert got == want
 
 
-def test_ingest_contract_counts(spark, small_dir):
+def test_ingest_adds_distinct_new_rows(spark, small_dir):
     added = weather_docs.weather_ingest(spark, small_dir)
     staged = weather_docs.new_history_rows(spark, small_dir).distinct()
     assert normalized(added.collect()) == normalized(staged.collect())
