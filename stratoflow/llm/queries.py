@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratoflow.llm import embeddings, mixing, packing, sharding, simhash, token_store
+from stratoflow.llm import embeddings, mixing, packing, pii, sharding, simhash, token_store, toxicity
 from stratoflow.llm.encoding import tokenizer_spec
 from stratoflow.session import read_table, run_folder
 
+TOXIC = 0.7  # least score of a document that counts as toxic
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
@@ -55,3 +56,38 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of near duplicates and the smallest id that they lead to."""
     return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: matches of each kind, a digest of these, and all spans found.
+
+    The counts and the digest cover the patterns' matches alone.
+    """
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
+    kinds = F.array(*map(F.lit, pii.KINDS))
+
+    def listed(spans):
+        parts = F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: int):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    both = F.array_sort(F.transform(F.concat("base", "added"), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
+    return found.select(
+        "doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)],
+        F.sha2(listed("base"), 256).alias("base_sha256"), listed(both).alias("spans"), F.size("added").alias("n_added"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that sees the labels of two thirds of the ids only."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    scored = toxicity.score_toxicity(docs, model, ["doc_id", held_out().alias("held_out")])
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def held_out():
+    """Whether a document's label is kept from training, to measure the model on."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
