@@ -133,3 +133,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     return last.select(
         "doc_id", "source", "text_hash", "size", "source_size", "target", (F.col("whole") + F.col("chance").cast("int")).alias("copies")
     )
+
+
+def repeat_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = 3) -> DataFrame:
+    """``docs`` as the mix takes them: every row as often as ``mix_sources`` says, maybe never."""
+    mixed = mix_sources(docs, weights, most).where("copies > 0").select(
+        F.col("doc_id").alias("of_id"), F.col("source").alias("of_source"), F.col("text_hash").alias("of_hash"), "copies"
+    )
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), F.xxhash64("text").alias("row_hash"))
+    same = (
+        (F.col("row_hash") == F.col("of_hash")) & F.col("row.doc_id").eqNullSafe(F.col("of_id"))
+        & F.col("row.source").eqNullSafe(F.col("of_source"))
+    )
+    return rows.join(mixed, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

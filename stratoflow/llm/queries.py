@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratoflow.llm import embeddings, mixing, packing, pii, sharding, simhash, token_store, toxicity
+from stratoflow.llm import embeddings, fingerprints, lines, mixing, packing, pii, sharding, simhash, token_store, toxicity
 from stratoflow.llm.encoding import tokenizer_spec
 from stratoflow.session import read_table, run_folder
 
@@ -91,3 +91,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def held_out():
     """Whether a document's label is kept from training, to measure the model on."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, that of its edited text, and their likeness."""
+    return fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, without the passages that an earlier one holds."""
+    return lines.drop_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text")
