@@ -18,7 +18,7 @@ from stratoflow.session import materialize, run_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
-GROUP_ROWS = 20_000  # documents that one task settles in a go
+GROUP_ROWS = 1_000  # documents that one task settles in a go
 FAN_IN = 100  # undecided documents that meet in each step of the reduction
 
 

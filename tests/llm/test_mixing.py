@@ -30,7 +30,7 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, size int").repartition(4)
 
 
-@pytest.mark.parametrize("group", [20_000, 7])
+@pytest.mark.parametrize("group", [1_000, 7])
 def test_mix_meets_targets(spark, docs, group, monkeypatch):
     monkeypatch.setattr(mixing, "GROUP_ROWS", group)
     monkeypatch.setattr(mixing, "FAN_IN", 5)
