@@ -97,6 +97,7 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     firsts = marks.groupBy("mark").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select(
         "mark", F.col("first.doc_key").alias("from_key"), F.col("first.at").alias("from_at")
     )
+    firsts = materialize(firsts, f"{folder}/firsts")  # apart from the join, which can then split a very common mark
     shift = F.col("at") - F.col("from_at")
     matches = marks.join(firsts, "mark").select("doc_key", "n_lines", "from_key", shift.alias("shift")).where("doc_key <> from_key or shift > 0").distinct()
     # no more of the earlier document goes along than the later one can match
