@@ -23,7 +23,7 @@ BUCKETS = 1 << 18  # n-grams share this many embeddings
 GRAMS = range(3, 7)  # lengths of n-grams in bytes, word ends included
 WINDOW = 8  # words
 EDGE_SIGNS = b".,;:!?\"'()[]{}#$%&*-"
-MAX_LABELLED = 2_000  # labelled documents of each class to train on
+MAX_LABELLED = 1_500  # labelled documents of each class to train on
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -43,7 +43,7 @@ def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if size not in GRAMS:
             inside &= (size == 2) & (lengths[owner] == 2)  # a word of signs alone: its two marks
         owners.append(owner[inside])
-        buckets.append((rolling[inside] >> np.uint64(46)).astype(np.int64) % BUCKETS)
+        buckets.append((rolling[inside] >> np.uint64(46)).astype(np.int32) % BUCKETS)
     owners, buckets = np.concatenate(owners), np.concatenate(buckets)
     order = np.argsort(owners, kind="stable")
     return buckets[order], np.bincount(owners, minlength=len(marked))
@@ -123,16 +123,27 @@ def fit(
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(BUCKETS), float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5))))
     known = _Numbers()
-    numbers, ends = _numbered(texts, known)
-    buckets, sizes = word_grams(list(known))
+    # piece by piece, as this runs in the driver
+    parts = [_numbered(texts[k : k + 50], known) for k in range(0, len(texts), 50)]
+    numbers = np.concatenate([n for n, _ in parts])
+    ends = np.cumsum(np.concatenate([np.diff(e, prepend=0) for _, e in parts]))
+    words = list(known)
+    grams_of = [word_grams(words[k : k + 10_000]) for k in range(0, len(words), 10_000)]
+    buckets, sizes = (np.concatenate(x) for x in zip(*grams_of))
+    del words, grams_of, parts
     begins = np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
     once = np.unique(numbers * len(ends) + owner)  # each word once per text
-    of_word, of_text = once // len(ends), once % len(ends)
+    of_word, of_text = (once // len(ends)).astype(np.int32), (once % len(ends)).astype(np.int32)
+    del owner, once
 
     def held(mask: np.ndarray) -> np.ndarray:
         per_word = np.bincount(of_word[mask[of_text]], minlength=len(known))
-        return np.bincount(buckets, np.repeat(per_word, sizes), minlength=BUCKETS)
+        total = np.zeros(BUCKETS)
+        for k in range(0, len(known), 10_000):
+            own = slice(begins[k], begins[k] + sizes[k : k + 10_000].sum())
+            total += np.bincount(buckets[own], np.repeat(per_word[k : k + 10_000], sizes[k : k + 10_000]), minlength=BUCKETS)
+        return total
 
     random = np.random.default_rng(seed)
     weights = random.normal(0, 1, (size, 2)) / np.sqrt(size)
@@ -143,8 +154,15 @@ def fit(
     # both classes weigh the same, whatever their numbers
     share = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     for _ in range(rounds):
-        sums = np.add.reduceat((table @ (weights[:, 1] - weights[:, 0]))[buckets], begins)
-        _, first, last = _best_windows(sums[numbers], sizes[numbers], ends)
+        sums = np.add.reduceat((table @ (weights[:, 1] - weights[:, 0])).astype(np.float32)[buckets], begins)
+        first, last = [], []
+        for k in range(0, len(ends), 100):
+            start, stops = (ends[k - 1] if k else 0), ends[k : k + 100]
+            own = numbers[start : stops[-1]]
+            _, a, b = _best_windows(sums[own], sizes[own], stops - start)
+            first.append(a + start)
+            last.append(b + start)
+        first, last = np.concatenate(first), np.concatenate(last)
         chosen = numbers[np.repeat(first - np.cumsum(last - first) + last - first, last - first) + np.arange((last - first).sum())]
         of = np.repeat(np.arange(len(ends)), last - first)
         width = sizes[chosen]
