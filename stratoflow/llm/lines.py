@@ -72,7 +72,7 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest
 
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 2_000_000):
             hashes, words, minima = [], [], []
             for text in batch.column("text").to_pylist():
                 lines = lines_of(text)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +90,7 @@ class ToxicityModel:
     grams: np.ndarray
     bias: float
 
-    def scorer(self, max_words: int = 500_000):
+    def scorer(self, max_words: int = 300_000):
         """A function from texts to scores between 0 and 1 that remembers up to about ``max_words`` words."""
         known, sums, counts = _Numbers(), np.zeros(0), np.zeros(0, np.int64)
 
@@ -99,9 +100,12 @@ class ToxicityModel:
                 known, sums, counts = _Numbers(), np.zeros(0), np.zeros(0, np.int64)
             numbers, ends = _numbered(texts, known)
             if len(known) > len(sums):
-                buckets, sizes = word_grams(list(known)[len(sums) :])
-                added = np.add.reduceat(self.grams[buckets], np.cumsum(sizes) - sizes)
-                sums, counts = np.concatenate([sums, added]), np.concatenate([counts, sizes])
+                new, added, widths = list(islice(known, len(sums), None)), [sums], [counts]
+                for k in range(0, len(new), 10_000):  # n-grams take far more room than words
+                    buckets, sizes = word_grams(new[k : k + 10_000])
+                    added.append(np.add.reduceat(self.grams[buckets], np.cumsum(sizes) - sizes))
+                    widths.append(sizes)
+                sums, counts = np.concatenate(added), np.concatenate(widths)
             best, _, _ = _best_windows(sums[numbers], counts[numbers], ends)
             return 1 / (1 + np.exp(-np.clip(best + self.bias, -40, 40)))
 
@@ -214,7 +218,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, columns: list[Column |
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = ToxicityModel(grams, bias).scorer()
-        for batch in text_slices(batches, "scored_text"):
+        for batch in text_slices(batches, "scored_text", 2_000_000):
             scores = pa.array(score(batch.column("scored_text").to_pylist()), pa.float64())
             kept = batch.schema.names[:-1]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], scores], [*kept, "score"])
