@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 LOCAL_TIME_FORMAT = "yyyy-MM-dd H:mm"
 
 # Month/day/year text of the booking exports, padding optional ("1/2/1980").
-_MDY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_MDY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
 
 def _col(c) -> Column:

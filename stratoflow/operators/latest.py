@@ -1,20 +1,16 @@
 """Latest-row selection.
 
 ``rows_at_group_max`` returns every row that sits at its group's maximum of an
-ordering column, ties included.  It is the aggregate-then-join form: a
-map-side-combined ``max`` per group (one small row per group) joined back to
-the rows.  Unlike a ranking window partitioned by the group, no single task has
-to hold a whole group, so a group holding a large share of the data does not
-become a straggler.
+ordering column, ties included.  It ranks the rows once and keeps the first rank:
+Spark then trims every group where it is read, so that a group with a large
+share of the data sends only its top rows to another task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratoflow.session import join_summary
-
 
 def rows_at_group_max(df: DataFrame, keys: list[str], order: Column) -> DataFrame:
     """Rows whose ``order`` equals the maximum of their group; NULL keys and orders drop out."""
@@ -22,8 +18,8 @@ def rows_at_group_max(df: DataFrame, keys: list[str], order: Column) -> DataFram
     for k in keys:
         ranked = ranked.where(F.col(k).isNotNull())
     ranked = ranked.where(F.col("_order").isNotNull())
-    tops = ranked.groupBy(*keys).agg(F.max("_order").alias("_order"))
-    return join_summary(ranked, tops, on=[*keys, "_order"]).drop("_order")
+    latest = Window.partitionBy(*keys).orderBy(F.desc("_order"))
+    return ranked.withColumn("_rank", F.rank().over(latest)).where("_rank = 1").drop("_rank", "_order")
 
 
 def newest_per_key(df: DataFrame, keys: list[str], order: list[str], payload: list[str]) -> DataFrame:

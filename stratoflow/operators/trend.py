@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 def slope(y: Column, x: Column, nulls: str = "all_x") -> Column:
     """Aggregate expression for the slope of ``y`` on ``x``; NULL when undefined."""
     if nulls == "pairwise":
-        return F.regr_slope(y, x)
+        both = F.when(y.isNotNull(), x)
+        return F.when(F.min(both) != F.max(both), F.regr_slope(y, x))
     if nulls != "all_x":
         raise ValueError(f"unknown null rule {nulls!r}")
     x = x.cast("double")
     sxy = F.regr_sxy(y, x)
     sxx = F.regr_sxx(x, x)
-    return F.try_divide(sxy, F.when(sxx != 0, sxx))
+    # merged partial sums may leave a tiny spread where all x are equal
+    return F.when(F.min(x) != F.max(x), F.try_divide(sxy, F.when(sxx != 0, sxx)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratoflow.operators.flatten import flatten_observations
-from stratoflow.plans.warehouse import WeatherWarehouse, new_rows_only, stamp
+from stratoflow.plans.warehouse import REJECT_SCHEMA, WeatherWarehouse, new_rows_only, stamp
 from stratoflow.session import read_table, run_folder
 from stratoflow.sources.landing import as_lines, batch_writers, read_landing
 from stratoflow.sources.weather_docs import (
@@ -77,7 +77,7 @@ def weather_doc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected_documents(parsed_documents(spark, data_dir)).select(
         "doc_id", "batch_id", F.col("reject_reason").alias("reason"), "body"
     ).repartition(batch_writers(spark), "batch_id").write.partitionBy("batch_id").parquet(out)
-    return spark.read.parquet(out).select("doc_id", "batch_id", "reason", "body")
+    return spark.read.schema(REJECT_SCHEMA).parquet(out).select("doc_id", "batch_id", "reason", "body")
 
 
 def weather_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,14 +161,12 @@ def land_weather_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_weather_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the batches before the cut-off, archive them, and return the archive.
 
-    Afterwards the warehouse's pending input holds exactly the later batches.
+    Afterwards landing holds exactly the later batches.
     """
     wh = new_warehouse(spark, data_dir, "archive_weather_batch")
-    docs = documents(spark, data_dir)
-    wh.land(docs.where(F.col("batch_id") < ARCHIVE_BEFORE_BATCH))
-    wh.load(LOAD_AS_OF, load_id="before_cutoff")
-    wh.land(docs.where(F.col("batch_id") >= ARCHIVE_BEFORE_BATCH))
-    return spark.read.parquet(wh.archive).select("batch_id", "doc_id", "file_name", "body")
+    wh.land(documents(spark, data_dir))
+    wh.load(LOAD_AS_OF, before_batch=ARCHIVE_BEFORE_BATCH)
+    return read_landing(spark, wh.archive).select("batch_id", "doc_id", "file_name", "body")
 
 
 def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from stratoflow.functions.timefmt import day_offset, daytime, parse_local_time
 from stratoflow.operators.flatten import flatten_observations
 from stratoflow.operators.latest import rows_at_group_max
 from stratoflow.operators.trend import slope
-from stratoflow.session import join_summary, read_table
+from stratoflow.session import read_table
 
 TREND_AS_OF = dt.date(2026, 4, 1)
 
@@ -116,7 +116,7 @@ def country_temperature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     means = rows.groupBy("country").agg(
         F.avg("x").alias("xbar"), F.avg("y").alias("ybar")
     )
-    return join_summary(rows, means, on="country").select(
+    return rows.join(means, "country").select(
         "country", "localtime", F.col("x").cast("int").alias("x"), "y", "xbar", "ybar"
     )
 

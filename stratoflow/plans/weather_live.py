@@ -8,15 +8,17 @@ keeps loading newly landed documents into a warehouse's history.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratoflow.operators.flatten import flatten_observations
-from stratoflow.plans.warehouse import WeatherWarehouse, new_rows_only
+from stratoflow.plans.warehouse import WeatherWarehouse, missing_rows, new_rows_only
 from stratoflow.sources.fetch import fetch_documents
 from stratoflow.sources.landing import ENVELOPE_SCHEMA
-from stratoflow.sources.weather_docs import parse_documents, rejected_documents, stage, valid_documents
+from stratoflow.sources.weather_docs import parse_documents, stage, valid_documents
 
 SNAPSHOT_COLUMNS = ["country", "name", "localtime", "temp_c", "temp_f", "humidity"]
 
@@ -82,21 +84,18 @@ def start_ingest_stream(warehouse: WeatherWarehouse, checkpoint: str,
     docs = reader.json(warehouse.landing)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_documents(batch)
-        rejected_documents(parsed).select(
-            "doc_id", "batch_id", F.col("reject_reason").alias("reason"), "body",
-            F.lit(f"stream_{batch_id}").alias("load_id"),
-        ).write.mode("append").partitionBy("batch_id").parquet(warehouse.rejects)
         path = f"{warehouse.loads}/load_id=stream_{batch_id}"
-        if not warehouse._exists(path):
-            stamp = F.date_trunc("second", F.current_timestamp())
-            staged = stage(valid_documents(parsed), stamp).distinct()
-            new_rows_only(staged, warehouse.history()).write.mode("errorifexists").parquet(path)
-        # A replayed batch re-appends only what an interrupted attempt did not.
-        added = new_rows_only(spark.read.parquet(path), warehouse.history())
-        added.hint("rebalance", "country").write.mode("append").partitionBy("country").parquet(
-            warehouse.history_path
-        )
+        if warehouse._exists(path):
+            # Replayed: append what the interrupted attempt did not.
+            rows = missing_rows(spark.read.parquet(path), warehouse.history())
+            rows.write.mode("append").partitionBy("country").parquet(warehouse.history_path)
+            return
+        parsed = parse_documents(batch)
+        warehouse.write_rejects(parsed, f"stream_{batch_id}")
+        stamp = F.date_trunc("second", F.current_timestamp())
+        staged = stage(valid_documents(parsed), stamp).distinct()
+        # An attempt of its own folder: leftovers of a crashed write are not in the way.
+        warehouse.append(new_rows_only(staged, warehouse.history()), f"{path}/attempt={uuid.uuid4().hex}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": every}
     return (
@@ -110,7 +109,7 @@ def start_ingest_stream(warehouse: WeatherWarehouse, checkpoint: str,
 def ingest_stream_added(warehouse: WeatherWarehouse) -> DataFrame:
     """All rows the ingest stream has added to history."""
     loads = warehouse.spark.read.parquet(warehouse.loads)
-    return loads.where(F.col("load_id").startswith("stream_")).drop("load_id")
+    return loads.where(F.col("load_id").startswith("stream_")).drop("load_id", "attempt")
 
 
 def weather_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,4 @@
-"""Session-level helpers: where jobs write, how tables are opened, and how small
-relations are joined.
+"""Session-level helpers: where jobs write and how tables are opened.
 
 Jobs that must persist intermediate results (landing areas, staging tables,
 stream checkpoints) write them under the session's checkpoint folder, the
@@ -14,11 +13,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a per-group summary may have before a join against it
-# stops being broadcast and falls back to a shuffled join.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -65,24 +59,3 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def join_summary(
-    big: DataFrame,
-    summary: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join a large relation to a per-group summary computed from it.
-
-    The summary is written once to the checkpoint folder (so it is computed
-    once and its lineage is cut), its row count is checked, and it is broadcast
-    only when it holds at most ``max_rows`` rows; otherwise the join is left to
-    the planner as a shuffled join.
-    """
-    summary = materialize(summary, run_folder(big.sparkSession, "summaries"))
-    small_enough = summary.limit(max_rows + 1).count() <= max_rows
-    if small_enough:
-        summary = F.broadcast(summary)
-    return big.join(summary, on=on, how=how)

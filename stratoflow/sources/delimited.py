@@ -3,16 +3,19 @@
 Rows are flattened (nested fields in declared order, plus flags marking NULL
 structs), written as ``|``-separated text in one folder per ``country`` value
 (the NULL country included), and read back against the declared flat schema,
-then re-nested.  Quoting keeps ``|``, quotes and line breaks inside values; NULL is
-written as the marker backslash-N and empty text as a quoted empty field, so
-NULL and empty text stay apart (a text value equal to the marker reads back as
-NULL).  Doubles are written in their shortest exact form
+then re-nested.  Quoting keeps ``|`` and quotes inside values; backslashes and
+line breaks are written as backslash escapes, so a row is one line and files can
+be split.  NULL is the marker backslash-N, which no escaped text equals, and
+empty text a quoted empty field.  Doubles are written in their shortest exact form
 and timestamps with microseconds, so values read back equal.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratoflow.operators.flatten import flatten_observations, nest_observations
@@ -30,6 +33,8 @@ _TEXT_OPTIONS = {
     "nanValue": "NaN",
     # NULL is written as an unquoted \N, empty text as a quoted empty field.
     "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -50,11 +55,33 @@ def _flat_schema() -> T.StructType:
 
 FLAT_SCHEMA = _flat_schema()
 
+# Backslash first, so that the escapes of the others stay apart from it.
+_ESCAPES = {"\\": "\\\\", "\r": "\\r", "\n": "\\n", "\0": "\\0"}
+
+
+def _escape(text: Column) -> Column:
+    for plain, escaped in _ESCAPES.items():
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def _unescape(text: Column) -> Column:
+    # An escaped backslash waits as a zero character, which escaped text never holds.
+    text = F.replace(text, F.lit("\\\\"), F.lit("\0"))
+    text = F.replace(F.replace(text, F.lit("\\r"), F.lit("\r")), F.lit("\\n"), F.lit("\n"))
+    pieces = F.transform(F.split(text, "\0"), lambda part: F.replace(part, F.lit("\\0"), F.lit("\0")))
+    return F.array_join(pieces, "\\")
+
+
+def _texts(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``rows`` with ``change`` applied to all text but the folder's country."""
+    return rows.withColumns({f.name: change(F.col(f.name)) for f in rows.schema if f.dataType == T.StringType() and f.name != "country"})
+
 
 def write_delimited_history(rows: DataFrame, path: str) -> None:
     """Write observation rows as pipe-delimited text, one folder per country."""
     (
-        flatten_observations(rows)
+        _texts(flatten_observations(rows), _escape)
         .hint("rebalance", "country")
         .write.mode("errorifexists")
         .options(**_TEXT_OPTIONS)
@@ -67,7 +94,7 @@ def read_delimited_history(spark: SparkSession, path: str) -> DataFrame:
     """Read a pipe-delimited export back into nested observation rows."""
     flat = (
         spark.read.schema(FLAT_SCHEMA)
-        .options(**_TEXT_OPTIONS, multiLine="true", mode="FAILFAST")
+        .options(**_TEXT_OPTIONS, mode="FAILFAST")
         .csv(path)
     )
-    return nest_observations(flat)
+    return nest_observations(_texts(flat, _unescape))

@@ -6,12 +6,16 @@ folder per landing batch: ``<landing>/batch_id=<id>/``.  The envelope keeps
 the body byte-for-byte, so archives and reloads see exactly what was fetched,
 while every document still occupies exactly one line.
 
-Batches are only ever added: landing a batch that is already present is a
-no-op, so re-running a landing step never duplicates or overwrites documents.
+A document is known by its batch and document id: landing it again is a no-op,
+so re-running a landing step never duplicates or overwrites documents, while a
+late document of a landed batch is added.  Batches that have been loaded move to
+an archive of the same layout.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,27 +53,27 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
             spark.read.schema(ENVELOPE_SCHEMA)
             .options(**_JSON_IO, timeZone="UTC")
             .json(landing)
+            .select(*ENVELOPE_SCHEMA.names)
         )
     except AnalysisException:
         return spark.createDataFrame([], ENVELOPE_SCHEMA)
 
 
-def landed_batches(spark: SparkSession, landing: str) -> DataFrame:
-    """Distinct batch ids present in the landing area."""
-    return read_landing(spark, landing).select("batch_id").distinct()
-
-
-def land_documents(docs: DataFrame, landing: str) -> None:
-    """Append documents to the landing area, one folder per new batch.
+def land_documents(docs: DataFrame, landing: str, archive: str | None = None) -> None:
+    """Append documents to the landing area, in one folder per batch.
 
-    Batches already present are left untouched.
+    Documents already there, or in ``archive``, are left out.  Only the folders
+    of the range of incoming batches are read for that.
     """
     spark = docs.sparkSession
     envelope = docs.select(*[F.col(f.name).cast(f.dataType) for f in ENVELOPE_SCHEMA.fields])
-    present = landed_batches(spark, landing)
-    new = envelope.join(present, "batch_id", "left_anti")
+    first, last = envelope.agg(F.min("batch_id"), F.max("batch_id")).first()
+    for area in filter(None, (landing, archive)):
+        known = read_landing(spark, area).where(F.col("batch_id").between(first, last)).select("batch_id", "doc_id")
+        envelope = envelope.join(known, ["batch_id", "doc_id"], "left_anti")
     (
-        new.repartition(batch_writers(spark), "batch_id")
+        envelope.select(*ENVELOPE_SCHEMA.names)
+        .repartition(batch_writers(spark), "batch_id")
         .write.mode("append")
         .partitionBy("batch_id")
         .options(**_JSON_IO, timeZone="UTC")
@@ -77,6 +81,30 @@ def land_documents(docs: DataFrame, landing: str) -> None:
     )
 
 
+def landed_batches(spark: SparkSession, landing: str) -> list[str]:
+    """Names of the batch folders in the landing area, in order; no file is read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(landing)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    return sorted(f.getPath().getName() for f in files.listStatus(path) if f.getPath().getName().startswith("batch_id="))
+
+
+def archive_batches(spark: SparkSession, landing: str, archive: str, batches: list[str]) -> None:
+    """Move batch folders from the landing area to the archive; only names change.
+
+    Each call fills a folder of its own, so late documents of an archived batch
+    join it without touching its files, and an interrupted move can go on.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    target = path(archive, f"load=n{uuid.uuid4().hex}")
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(target)
+    for name in batches:
+        if not files.rename(path(landing, name), path(target, name)):
+            raise OSError(f"{landing}/{name} could not be moved to {target}")
+
+
 def as_lines(landed: DataFrame) -> DataFrame:
     """Each landed document as one text line: line breaks in the body become spaces."""
     return landed.select(

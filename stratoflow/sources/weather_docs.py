@@ -93,6 +93,7 @@ _PARSE_SCHEMA = T.StructType([
 
 # A character that is neither a control character nor white space.
 _NOT_BLANK = r"[^\x00-\x20\x7f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_BLANK = r"[\x09-\x0d\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 # Strict JSON numbers only: "NaN" or "Infinity" in quotes is a string, not a number.
 _JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
@@ -124,7 +125,7 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     ``malformed`` (not exactly one JSON object), ``error_body`` (the object has
     an ``error`` member) or ``missing_key`` (no usable country or update time).
     """
-    text = F.col(body)
+    text = F.regexp_replace(body, rf"^{_BLANK}+|{_BLANK}+\z", "")
     # Wrapped in brackets, a strict parse fails on trailing text or a second
     # value glued on, and a second value after a comma becomes element [1].
     strict = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))

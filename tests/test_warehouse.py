@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from stratoflow.operators.flatten import flatten_observations
 from stratoflow.plans import weather_docs
 from stratoflow.plans.warehouse import WeatherWarehouse
+from stratoflow.plans.weather_live import ingest_stream_added, start_ingest_stream
 from stratoflow.session import read_table, run_folder
 from stratoflow.sources.delimited import read_delimited_history, write_delimited_history
+from stratoflow.sources.landing import read_landing
 from tests.helpers import normalized
 
 AS_OF = dt.datetime(2026, 4, 1)
@@ -80,3 +82,51 @@ def test_landed_lines_are_single_lines(spark, odd_dir):
     docs = read_table(spark, odd_dir, "weather_docs")
     assert lines.count() == docs.count()
     assert lines.where(F.col("line").contains("\n") | F.col("line").contains("\r")).count() == 0
+
+
+def test_late_documents_and_archive(spark):
+    wh = WeatherWarehouse(spark, run_folder(spark, "test_late")).setup()
+    docs = _docs(spark, [_doc(1, 10, "X", "u1", 1.0), _doc(2, 10, "X", "u2", 2.0), _doc(3, 11, "Y", "u3", 3.0)])
+    wh.land(docs.where("doc_id = 1")).land(docs)
+    assert wh.pending().count() == 3
+    assert wh.load(AS_OF, before_batch=11).count() == 2
+    assert [r.doc_id for r in wh.pending().collect()] == [3]
+    assert sorted(r.doc_id for r in read_landing(spark, wh.archive).collect()) == [1, 2]
+    late = _docs(spark, [_doc(1, 10, "X", "u1", 1.0), _doc(4, 10, "X", "u4", 4.0)])
+    wh.land(late)
+    assert sorted(r.doc_id for r in wh.pending().collect()) == [3, 4]
+    assert wh.load(AS_OF).count() == 2 and wh.pending().count() == 0
+    assert sorted(r.doc_id for r in read_landing(spark, wh.archive).collect()) == [1, 2, 3, 4]
+
+
+def test_repeated_load_adds_what_is_missing(spark):
+    wh = WeatherWarehouse(spark, run_folder(spark, "test_again")).setup()
+    docs = _docs(spark, [_doc(1, 10, "X", "u1", 1.0), _doc(2, 10, "X", "u1", 2.0), _doc(3, 10, "Y", "u2", 3.0)])
+    wh.land(docs)
+    rows = WeatherWarehouse(spark, run_folder(spark, "test_other")).setup().land(docs).load(AS_OF)
+    # as if a load had stopped after one of two rows with the same key
+    rows.where("current.temp_c = 1.0").write.mode("append").partitionBy("country").parquet(wh.history_path)
+    assert sorted(r.current.temp_c for r in wh.load(AS_OF).collect()) == [2.0, 3.0]
+    assert wh.load(AS_OF).count() == 0 and wh.history().count() == 3
+
+
+def test_stream_loads_a_batch_that_lands_in_two_parts(spark):
+    wh = WeatherWarehouse(spark, run_folder(spark, "test_stream")).setup()
+    docs = _docs(spark, [_doc(i, 10, "X", f"u{i}", 1.0) for i in range(6)])
+    for part in ("doc_id < 3", "doc_id < 5", "true"):
+        wh.land(docs.where(part))
+        start_ingest_stream(wh, f"{wh.root}/checkpoint", available_now=True).awaitTermination()
+    assert sorted(r.current.last_updated for r in ingest_stream_added(wh).collect()) == [f"u{i}" for i in range(6)]
+    assert wh.history().count() == 6
+
+
+def test_export_keeps_text_exactly(spark):
+    texts = [" padded ", "a\r\nb", "\\N", "\\n", "\\\\r\\", "a|b\"c", "", None, "x\0y\\0"]
+    docs = _docs(spark, [_doc(i, 10, "X", f"u{i}", 1.0) for i in range(len(texts))])
+    rows = WeatherWarehouse(spark, run_folder(spark, "test_texts")).setup().land(docs).load(AS_OF)
+    pairs = F.create_map(*[c for i, t in enumerate(texts) for c in (F.lit(f"u{i}"), F.lit(t).cast("string"))])
+    rows = rows.withColumn("location", F.col("location").withField("name", pairs[F.col("current.last_updated")]))
+    folder = run_folder(spark, "test_text") + "/text"
+    write_delimited_history(rows, folder)
+    back = {r.current.last_updated: r.location.name for r in read_delimited_history(spark, folder).collect()}
+    assert back == {f"u{i}": t for i, t in enumerate(texts)}
