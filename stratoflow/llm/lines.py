@@ -112,10 +112,13 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
             keys, found = [], []
             for key, hashes, words, start, earlier in zip(*(batch.column(c) for c in ("doc_key", "hashes", "words", "start", "earlier"))):
                 runs = equal_runs(hashes.values.to_numpy(), words.values.to_numpy(), start.as_py(), earlier.values.to_numpy(), least)
-                if runs:
+                if runs and (not keys or keys[-1] != key.as_py()):
                     keys.append(key.as_py())
-                    found.append([{"first": a, "end": b} for a, b in runs])
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, run)], ["doc_key", "runs"])
+                    found.append(set())
+                if runs:  # the rows of a document mostly follow each other
+                    found[-1].update(runs)
+            lists = [[{"first": a, "end": b} for a, b in sorted(runs)] for runs in found]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lists, run)], ["doc_key", "runs"])
 
     run = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
     later = cut_docs.select("doc_key", "hashes", "words").dropDuplicates(["doc_key"])
