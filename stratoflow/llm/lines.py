@@ -52,12 +52,12 @@ def select_minima(hashes: np.ndarray, words: np.ndarray, least: int) -> np.ndarr
 
 
 def equal_runs(own: np.ndarray, words: np.ndarray, start: int, other: np.ndarray, least: int) -> list[tuple[int, int]]:
-    """Runs of lines from ``start`` on that equal those of ``other`` at the same distance and hold ``least`` words."""
+    """Runs in which ``own`` lines, the first of which is line ``start``, equal ``other`` ones and hold ``least`` words."""
     equal = np.zeros(len(own) + 2, bool)
-    equal[start + 1 : start + 1 + len(other)] = own[start : start + len(other)] == other
+    equal[1:-1] = own == other
     edges = np.flatnonzero(equal[1:] != equal[:-1])
     total = np.concatenate([[0], np.cumsum(words)])
-    return [(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2]) if total[b] - total[a] >= least]
+    return [(start + int(a), start + int(b)) for a, b in zip(edges[::2], edges[1::2]) if total[b] - total[a] >= least]
 
 
 def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
@@ -122,7 +122,8 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
 
     run = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
     later = cut_docs.select("doc_key", "hashes", "words").dropDuplicates(["doc_key"])
-    runs = aligned.join(later, "doc_key").mapInArrow(follow, "doc_key long, runs array<struct<first: int, end: int>>")
+    shared = [F.slice(c, F.col("start") + 1, F.size("earlier")).alias(c) for c in ("hashes", "words")]
+    runs = aligned.join(later, "doc_key").select("doc_key", *shared, "start", "earlier").mapInArrow(follow, "doc_key long, runs array<struct<first: int, end: int>>")
     runs = runs.groupBy("doc_key").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
     return materialize(runs, f"{folder}/runs")
 
