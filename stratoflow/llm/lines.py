@@ -100,8 +100,10 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     firsts = materialize(firsts, f"{folder}/firsts")  # apart from the join, which can then split a very common mark
     shift = F.col("at") - F.col("from_at")
     matches = marks.join(firsts, "mark").select("doc_key", "n_lines", "from_key", shift.alias("shift")).where("doc_key <> from_key or shift > 0").distinct()
+    # the same columns for both documents of a match, so that Spark shuffles them once
+    whole = cut_docs.select("doc_key", F.struct("hashes", "words").alias("lines")).dropDuplicates(["doc_key"])
     # no more of the earlier document goes along than the later one can match
-    sources = cut_docs.select(F.col("doc_key").alias("from_key"), F.col("hashes").alias("earlier")).dropDuplicates(["from_key"])
+    sources = whole.select(F.col("doc_key").alias("from_key"), F.col("lines.hashes").alias("earlier"))
     start = F.greatest(F.col("shift"), F.lit(0))
     aligned = matches.join(sources, "from_key").select(
         "doc_key", start.alias("start"), F.slice("earlier", start - F.col("shift") + 1, F.greatest(F.col("n_lines") - start, F.lit(0))).alias("earlier")
@@ -121,7 +123,7 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lists, run)], ["doc_key", "runs"])
 
     run = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
-    later = cut_docs.select("doc_key", "hashes", "words").dropDuplicates(["doc_key"])
+    later = whole.select("doc_key", "lines.hashes", "lines.words")
     shared = [F.slice(c, F.col("start") + 1, F.size("earlier")).alias(c) for c in ("hashes", "words")]
     runs = aligned.join(later, "doc_key").select("doc_key", *shared, "start", "earlier").mapInArrow(follow, "doc_key long, runs array<struct<first: int, end: int>>")
     runs = runs.groupBy("doc_key").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
