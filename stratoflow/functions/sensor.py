@@ -18,6 +18,8 @@ _EPOCH_TEXT = r"^([^\t]*)\t"
 _DIRECTION = r"(?s).*Dm=([0-9]+)"
 # The last "Sm=" directly followed by a decimal number.
 _SPEED = r"(?s).*Sm=([0-9]+(?:\.[0-9]+)?)"
+# The last "Ta=" directly followed by a decimal number, maybe negative.
+_AIR_TEMPERATURE = r"(?s).*Ta=(-?[0-9]+(?:\.[0-9]+)?)"
 # Record type: after the first tab, up to the first comma or the end.
 _RECORD_TYPE = r"(?s)^[^\t]*\t([^,]*)"
 
@@ -53,6 +55,12 @@ def wind_speed(line) -> Column:
     return F.when(num != "", num.try_cast("double"))
 
 
+def air_temperature(line) -> Column:
+    """Air temperature (``Ta``) as a double; NULL when absent."""
+    num = F.regexp_extract(_col(line), _AIR_TEMPERATURE, 1)
+    return F.when(num != "", num.try_cast("double"))
+
+
 def record_type(line) -> Column:
     """Record type of a line: the text after the first tab up to the first comma."""
     line = _col(line)

@@ -112,6 +112,27 @@ def booking_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("row_key", *[c for c, _, _ in RELATION_COLUMNS], "file_name", "record_no")
 
 
+def booking_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the exports with the store: which bookings are new, changed, the same or missing from the exports.
+
+    Fields compare byte by byte; ``changed_fields`` lists those that differ.
+    """
+    names = [c for c, _, _ in RELATION_COLUMNS]
+    exported = booking_upsert_latest(spark, data_dir).select("row_key", F.struct(*[text_bytes(F.col(c)).alias(c) for c in names]).alias("new"))
+    newest = [
+        F.max_by("value", F.when((F.col("family") == fam) & (F.col("qualifier") == qual), F.struct("version", "seq"))).alias(c)
+        for c, fam, qual in RELATION_COLUMNS
+    ]
+    stored = cells(spark, data_dir).groupBy("row_key").agg(*newest).select("row_key", F.struct(*names).alias("old"))
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in names]))
+    both = F.col("new").isNotNull() & F.col("old").isNotNull()
+    compared = exported.join(stored, "row_key", "full").withColumn(
+        "changed_fields", F.when(both, differing).otherwise(F.array().cast("array<string>"))
+    )
+    status = F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "missing").when(F.size("changed_fields") > 0, "changed")
+    return compared.select("row_key", status.otherwise("same").alias("status"), "changed_fields")
+
+
 def import_cells(parsed: DataFrame, version: int, scratch: str) -> DataFrame:
     """Seven cells per accepted record, as load ``version``.
 

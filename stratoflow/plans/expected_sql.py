@@ -8,11 +8,13 @@ ORACLE = {
     "city_temperature_trend": weather_history.CITY_TREND_SQL,
     "history_partition_counts": weather_history.PARTITION_COUNTS_SQL,
     "daily_country_weather": weather_history.DAILY_COUNTRY_WEATHER_SQL,
+    "history_rollup_daily_city": weather_history.ROLLUP_DAILY_CITY_SQL,
     "condition_counts": weather_history.CONDITION_COUNTS_SQL,
     "history_key_duplicates": weather_history.KEY_DUPLICATES_SQL,
     "latest_localtime_per_country": weather_history.LATEST_LOCALTIME_SQL,
     "weather_observation_gaps": weather_history.OBSERVATION_GAPS_SQL,
     "sensor_readings": sensors.READINGS_SQL,
+    "sensor_wind_rose": sensors.WIND_ROSE_SQL,
     "sensor_window_counts": sensors.WINDOW_COUNTS_SQL,
     "sensor_global_window_extrema": sensors.GLOBAL_WINDOW_EXTREMA_SQL,
     "sensor_tumbling_extrema": sensors.TUMBLING_EXTREMA_SQL,

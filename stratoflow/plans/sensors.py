@@ -2,9 +2,8 @@
 
 Each public function takes ``(spark, data_dir)`` and reads ``sensor_lines``
 (``station, received_at, value``) from ``data_dir``.  The window reports are
-written as transforms of a DataFrame, so the same code runs on a batch table
-or on a stream; the streaming jobs (``sensor_window_extrema``,
-``sensor_stream_restart``) run the checkpointed stream over the landed feed.
+computed by a checkpointed stream over the landed feed, which keeps a summary
+of each window per micro-batch and merges these, so late lines still count.
 
 Windows are 10 seconds long and start every 5 seconds of event time, aligned
 to the epoch and half-open, unless a job says otherwise.
@@ -12,10 +11,13 @@ to the epoch and half-open, unless a job says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratoflow.functions.sensor import (
+    air_temperature,
     epoch_seconds,
     event_time,
     hour_start,
@@ -26,11 +28,21 @@ from stratoflow.functions.sensor import (
 from stratoflow.operators.gaps import gaps
 from stratoflow.operators.sequence import running_max_before
 from stratoflow.operators.windows import as_extrema, window_summary, window_values
-from stratoflow.session import read_table, run_folder
-from stratoflow.streaming.sensor_stream import land_lines, read_windows, readings, start_window_stream
+from stratoflow.session import materialize, read_table, run_folder
+from stratoflow.streaming.sensor_stream import (
+    direction_windows,
+    land_lines,
+    read_partials,
+    read_windows,
+    readings,
+    start_window_stream,
+)
 
 SIZE, SLIDE = "10 seconds", "5 seconds"
 LATE_AFTER_SECONDS = 60
+COMPASS_POINTS = ["N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE", "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW"]
+# Epoch, tab, record type, then fields such as ",Dm=312D".
+GOOD_LINE = r"^[0-9]{1,10}\t[^,=\t]+(?:,[A-Za-z]+=-?[0-9]+(?:\.[0-9]+)?[A-Za-z]*)++\z"
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +60,7 @@ def _extrema(summary: DataFrame, keys: list[str]) -> DataFrame:
 
 def sensor_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per station and sliding window."""
-    s = window_summary(sensor_readings(spark, data_dir), ["station"], "event_time", "reading", SIZE, SLIDE)
+    s = _streamed(spark, data_dir, "sensor_window_counts", direction_windows)
     return s.select("station", "window_start", "window_end", F.col("n").alias("readings"))
 
 
@@ -59,46 +71,148 @@ def sensor_window_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_window_extrema_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window extremes where a line with an epoch but no direction reads as 0."""
-    df = lines(spark, data_dir).select(
-        "station",
-        event_time(F.col("value")).alias("event_time"),
-        F.coalesce(wind_direction(F.col("value")), F.lit(0)).alias("reading"),
-    )
-    return _extrema(window_summary(df, ["station"], "event_time", "reading", SIZE, SLIDE), ["station"])
+
+    def summarize(feed: DataFrame) -> DataFrame:
+        reading = F.coalesce(wind_direction(F.col("value")), F.lit(0)).alias("reading")
+        timed = feed.select("station", event_time(F.col("value")).alias("event_time"), reading)
+        return window_summary(timed, ["station"], "event_time", "reading", SIZE, SLIDE)
+
+    return _extrema(_streamed(spark, data_dir, "sensor_window_extrema_zero_fill", summarize), ["station"])
 
 
 def sensor_window_extrema_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window extremes over arrival time: 10-second windows starting every second."""
-    df = lines(spark, data_dir).select(
-        "station", "received_at", wind_direction(F.col("value")).alias("reading")
-    )
-    s = window_summary(df, ["station"], "received_at", "reading", SIZE, "1 second")
-    return _extrema(s, ["station"])
+
+    def summarize(feed: DataFrame) -> DataFrame:
+        arrived = feed.select("station", "received_at", wind_direction(F.col("value")).alias("reading"))
+        return window_summary(arrived, ["station"], "received_at", "reading", SIZE, "1 second")
+
+    return _extrema(_streamed(spark, data_dir, "sensor_window_extrema_arrival", summarize), ["station"])
 
 
 def sensor_global_window_extrema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window extremes over all stations merged into one feed."""
-    s = window_summary(sensor_readings(spark, data_dir), [], "event_time", "reading", SIZE, SLIDE)
-    return _extrema(s, [])
+
+    def summarize(feed: DataFrame) -> DataFrame:
+        return window_summary(readings(feed), [], "event_time", "reading", SIZE, SLIDE)
+
+    return _extrema(_streamed(spark, data_dir, "sensor_global_window_extrema", summarize, keys=()), [])
 
 
 def sensor_tumbling_extrema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and whole UTC minute: count, extremes and mean of the readings."""
-    s = window_summary(sensor_readings(spark, data_dir), ["station"], "event_time", "reading", "1 minute")
+
+    def summarize(feed: DataFrame) -> DataFrame:
+        return window_summary(readings(feed), ["station"], "event_time", "reading", "1 minute")
+
+    s = _streamed(spark, data_dir, "sensor_tumbling_extrema", summarize)
     out = as_extrema(s, ["station"], "readings", "min_reading", "max_reading", "mean_reading", cast="int")
     return out.withColumnRenamed("window_start", "minute").drop("window_end")
 
 
 def sensor_wind_speed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding-window count, extremes and mean of the mean wind speed (``Sm``)."""
-    df = lines(spark, data_dir).select(
-        "station", event_time(F.col("value")).alias("event_time"),
-        wind_speed(F.col("value")).alias("speed"),
-    )
-    s = window_summary(df, ["station"], "event_time", "speed", SIZE, SLIDE)
+
+    def summarize(feed: DataFrame) -> DataFrame:
+        timed = feed.select(
+            "station", event_time(F.col("value")).alias("event_time"), wind_speed(F.col("value")).alias("speed")
+        )
+        return window_summary(timed, ["station"], "event_time", "speed", SIZE, SLIDE)
+
+    s = _streamed(spark, data_dir, "sensor_wind_speed_windows", summarize)
     return as_extrema(s, ["station"], "speeds", "min_speed", "max_speed", "mean_speed")
 
 
+def sensor_direction_circular_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean wind direction of each sliding window as that of the summed unit vectors, right across north.
+
+    NULL where the directions cancel out.
+    """
+
+    def summarize(feed: DataFrame) -> DataFrame:
+        angle = F.radians("reading")
+        return readings(feed).where("reading <= 360").groupBy("station", F.window("event_time", SIZE, SLIDE).alias("w")).agg(
+            F.count("*").alias("n"), F.sum(F.cos(angle)).alias("north"), F.sum(F.sin(angle)).alias("east")
+        )
+
+    sink = _run_stream(spark, data_dir, "sensor_direction_circular_mean", summarize)
+    sums = read_partials(spark, sink).groupBy("station", "w").agg(*[F.sum(c).alias(c) for c in ("n", "north", "east")])
+    degrees = F.round(F.pmod(F.degrees(F.atan2("east", "north")), F.lit(360.0)), 3) % 360
+    return sums.select(
+        "station", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), F.col("n").alias("readings"),
+        F.when(F.hypot("east", "north") >= 1e-6, degrees).alias("mean_direction"),
+    )
+
+
+def sensor_wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how strongly, the wind blows from each of 16 compass points at each station."""
+    wind = lines(spark, data_dir).select(
+        "station", wind_direction("value").alias("direction"), wind_speed("value").alias("speed")
+    ).where("direction <= 360 and speed is not null")
+    points = F.array(*map(F.lit, COMPASS_POINTS))
+    sector = F.floor((F.col("direction") + 11.25) / 22.5).cast("int") % 16
+    per_sector = wind.groupBy("station", F.element_at(points, sector + 1).alias("sector")).agg(
+        F.count("*").alias("readings"), F.avg("speed").alias("mean_speed"), F.max("speed").alias("max_speed")
+    )
+    # sixteen rows a station at most
+    total = F.sum("readings").over(Window.partitionBy("station"))
+    return per_sector.select("station", "sector", "readings", (F.col("readings") / total).alias("share"), "mean_speed", "max_speed")
+
+
+def sensor_wind_with_air(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wind line with its station's latest air temperature at or before its event time.
+
+    Lines meet by station and hour; each hour starts from the last temperature
+    before it, so a busy station is spread over as many tasks as it has hours.
+    """
+    timed = lines(spark, data_dir).select(
+        "station", "received_at", epoch_seconds("value").alias("epoch"), wind_speed("value").alias("speed"),
+        air_temperature("value").alias("air"),
+    ).where("epoch is not null").withColumn("hour", F.floor(F.col("epoch") / 3600))
+    air = timed.where("air is not null").groupBy("station", "hour", "epoch").agg(F.avg("air").alias("mean_air")).select(
+        "station", "hour", "epoch", F.struct("epoch", "mean_air").alias("known")
+    )
+    hours = timed.select("station", "hour").distinct().unionByName(air.select("station", "hour", "known"), allowMissingColumns=True)
+    before = Window.partitionBy("station").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)  # a row an hour
+    carried = hours.groupBy("station", "hour").agg(F.max("known").alias("known")).select(
+        "station", "hour", F.max("known").over(before).alias("known")
+    )
+    wind = timed.where("speed is not null").select("station", "hour", "epoch", "received_at", "speed")
+    both = wind.unionByName(air, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    so_far = Window.partitionBy("station", "hour").orderBy(F.asc_nulls_first("epoch")).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return both.withColumn("latest", F.max("known").over(so_far)).where("speed is not null").select(
+        "station", "received_at", F.timestamp_seconds("epoch").alias("event_time"), "speed",
+        F.timestamp_seconds("latest.epoch").alias("air_time"), F.col("latest.mean_air").alias("air_temp_c"),
+    )
+
+
+def sensor_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed into a table of measurements, one row per field, and set unreadable lines aside.
+
+    A line that was sent again loads once.  Unreadable lines are kept unchanged
+    in a table of their own beside the measurements.
+    """
+    folder = run_folder(spark, "sensor_feed_load")
+    stripped = lines(spark, data_dir).withColumn("line", F.btrim("value", F.lit(" \r\n")))
+    good = F.coalesce(F.col("line").rlike(GOOD_LINE), F.lit(False))
+    stripped.where(~good).select("station", "received_at", "value").write.parquet(f"{folder}/quarantine")
+    fields = F.slice(F.split("line", ","), F.lit(2), F.size(F.split("line", ",")))
+    loaded = stripped.where(good).select("station", "line").distinct().select(
+        "station", event_time("line").alias("event_time"), record_type("line").alias("record_type"),
+        F.posexplode(fields).alias("place", "field"),
+    )
+    part = lambda i: F.regexp_extract("field", r"^([A-Za-z]+)=(-?[0-9.]+)([A-Za-z]*)\z", i)
+    return materialize(
+        loaded.select(
+            "station", "event_time", "record_type", (F.col("place") + 1).alias("position"), part(1).alias("name"),
+            part(2).cast("double").alias("value"), part(3).alias("unit"),
+        ),
+        f"{folder}/measurements",
+    )
+
+
 def sensor_record_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per station, UTC hour and record type."""
     df = lines(spark, data_dir).select(
@@ -166,15 +280,15 @@ def sensor_late_lines(spark: SparkSession, data_dir: str,
 # ---------------------------------------------------------------- streaming runs
 
 
-def _stream_windows(spark: SparkSession, data_dir: str, job: str, stops: int) -> DataFrame:
-    """Land the feed in arrival order and run the windowed stream, restarting ``stops`` times."""
+def _run_stream(spark: SparkSession, data_dir: str, job: str, summarize: Callable[[DataFrame], DataFrame], stops: int = 0) -> str:
+    """Land the feed in arrival order and run the windowed stream, restarting ``stops`` times; returns its sink."""
     folder = run_folder(spark, job)
     source, sink, checkpoint = f"{folder}/feed", f"{folder}/sink", f"{folder}/checkpoint"
     feed = lines(spark, data_dir)
     parts = stops + 1
     if parts == 1:
-        land_lines(feed, source, files=8)
-        start_window_stream(spark, source, sink, checkpoint).awaitTermination()
+        land_lines(feed, source)
+        start_window_stream(spark, source, sink, checkpoint, summarize).awaitTermination()
     else:
         # Split the feed by arrival time; each run sees one more part.
         bounds = feed.select(
@@ -187,20 +301,25 @@ def _stream_windows(spark: SparkSession, data_dir: str, job: str, stops: int) ->
                 part = part.where(F.unix_micros("received_at") > edges[i])
             if edges[i + 1] is not None:
                 part = part.where(F.unix_micros("received_at") <= edges[i + 1])
-            land_lines(part, source, files=4)
-            start_window_stream(spark, source, sink, checkpoint).awaitTermination()
-    windows = read_windows(spark, sink)
-    return _extrema(windows, ["station"])
+            land_lines(part, source)
+            start_window_stream(spark, source, sink, checkpoint, summarize).awaitTermination()
+    return sink
+
+
+def _streamed(spark: SparkSession, data_dir: str, job: str, summarize: Callable[[DataFrame], DataFrame],
+              keys: tuple[str, ...] = ("station",), stops: int = 0) -> DataFrame:
+    """Window summaries of the whole feed, merged over the stream's micro-batches."""
+    return read_windows(spark, _run_stream(spark, data_dir, job, summarize, stops), keys)
 
 
 def sensor_window_extrema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, sliding-window extremes of wind direction, from the checkpointed stream."""
-    return _stream_windows(spark, data_dir, "sensor_window_extrema", stops=0)
+    return _extrema(_streamed(spark, data_dir, "sensor_window_extrema", direction_windows), ["station"])
 
 
 def sensor_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windowed stream stopped after part of the feed and restarted from its checkpoint."""
-    return _stream_windows(spark, data_dir, "sensor_stream_restart", stops=1)
+    return _extrema(_streamed(spark, data_dir, "sensor_stream_restart", direction_windows, stops=1), ["station"])
 
 
 # ---------------------------------------------------------------- expected-result SQL
@@ -223,6 +342,18 @@ SELECT station, received_at, to_timestamp(epoch) AS event_time, reading FROM (
 WHERE epoch IS NOT NULL AND reading IS NOT NULL
 """
 
+WIND_ROSE_SQL = """
+WITH w AS (
+  SELECT station, try_cast(regexp_extract(value, '(?s).*Dm=([0-9]+)', 1) AS INTEGER) AS d,
+         try_cast(regexp_extract(value, '(?s).*Sm=([0-9]+(?:\\.[0-9]+)?)', 1) AS DOUBLE) AS s FROM sensor_lines),
+g AS (
+  SELECT station, ['N','NNE','NE','ENE','E','ESE','SE','SSE','S','SSW','SW','WSW','W','WNW','NW','NNW'][
+           CAST(floor((d + 11.25) / 22.5) AS INTEGER) % 16 + 1] AS sector,
+         CAST(count(*) AS BIGINT) AS readings, avg(s) AS mean_speed, max(s) AS max_speed
+  FROM w WHERE d <= 360 AND s IS NOT NULL GROUP BY ALL)
+SELECT station, sector, readings, readings / sum(readings) OVER (PARTITION BY station) AS share, mean_speed, max_speed FROM g
+"""
+
 _WINDOWED_SQL = f"""
 SELECT station, reading, s AS start_epoch FROM (
   SELECT station, reading, epoch - epoch % 5 AS s FROM ({READINGS_SQL.replace('to_timestamp(epoch) AS event_time', 'epoch')})

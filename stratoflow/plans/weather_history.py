@@ -179,6 +179,19 @@ def daily_country_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def history_rollup_daily_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and local date: observations, and extremes and means of temperature and humidity."""
+    df = with_local_time(history(spark, data_dir)).withColumn("name", F.col("location.name"))
+    df = df.where("country is not null and name is not null and local_ts is not null")
+    measures = [
+        f(F.col(f"current.{c}")).alias(f"{label}_{c}")
+        for c in ("temp_c", "humidity") for label, f in (("min", F.min), ("max", F.max), ("mean", F.avg))
+    ]
+    return df.groupBy("country", "name", F.to_date("local_ts").alias("local_date")).agg(
+        F.count("*").alias("observations"), *measures
+    )
+
+
 def condition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each sky condition text was observed per country."""
     df = history(spark, data_dir).where(F.col("country").isNotNull())
@@ -298,6 +311,15 @@ WHERE country IS NOT NULL AND lt IS NOT NULL
 GROUP BY country, CAST(lt AS DATE)
 """
 
+ROLLUP_DAILY_CITY_SQL = f"""
+SELECT country, location.name AS name, CAST(lt AS DATE) AS local_date, CAST(count(*) AS BIGINT) AS observations,
+       min("current".temp_c), max("current".temp_c), avg("current".temp_c),
+       min("current".humidity), max("current".humidity), avg("current".humidity)
+FROM (SELECT *, {_LOCAL_TS_SQL} AS lt FROM weather_history)
+WHERE country IS NOT NULL AND location.name IS NOT NULL AND lt IS NOT NULL
+GROUP BY ALL
+"""
+
 CONDITION_COUNTS_SQL = """
 SELECT country, "current".condition.text AS condition_text, CAST(count(*) AS BIGINT) AS observations
 FROM weather_history WHERE country IS NOT NULL GROUP BY ALL

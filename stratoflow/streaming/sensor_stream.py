@@ -16,6 +16,8 @@ is released once the watermark passes it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,11 +33,11 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-def land_lines(lines: DataFrame, folder: str, files: int) -> None:
-    """Land feed lines as ``files`` Parquet files split by arrival time."""
+def land_lines(lines: DataFrame, folder: str, files: int | None = None) -> None:
+    """Land feed lines as Parquet files split by arrival time; without ``files`` their size decides the number."""
     (
         lines.select("station", "received_at", "value")
-        .repartitionByRange(files, "received_at")
+        .repartitionByRange(*([files] if files else []), "received_at")
         .write.mode("append")
         .parquet(folder)
     )
@@ -50,19 +52,25 @@ def readings(lines: DataFrame) -> DataFrame:
     ).where(F.col("event_time").isNotNull() & F.col("reading").isNotNull())
 
 
-def _partials_writer(sink: str, size: str, slide: str):
+def direction_windows(lines: DataFrame) -> DataFrame:
+    """Summary of each station's wind directions in ten-second windows, one every five seconds."""
+    return window_summary(readings(lines), ["station"], "event_time", "reading", "10 seconds", "5 seconds")
+
+
+def _partials_writer(sink: str, summarize: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        summary = window_summary(readings(batch), ["station"], "event_time", "reading", size, slide)
-        summary.write.mode("overwrite").parquet(f"{sink}/partials/batch={batch_id}")
+        summarize(batch).write.mode("overwrite").parquet(f"{sink}/partials/batch={batch_id}")
     return write
 
 
 def start_window_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        size: str = "10 seconds", slide: str = "5 seconds",
+                        summarize: Callable[[DataFrame], DataFrame] = direction_windows,
                         trigger: dict | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the windowed wind-direction stream from landed lines to ``sink``.
+    """Start a stream that summarises landed lines by window into ``sink``.
 
+    ``summarize`` turns lines into one row per window; rows of the same window
+    from several micro-batches must be mergeable.
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
     what is available, then stop).
     """
@@ -71,17 +79,21 @@ def start_window_stream(spark: SparkSession, source: str, sink: str, checkpoint:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(source)
     writer = (
-        lines.writeStream.foreachBatch(_partials_writer(sink, size, slide))
+        lines.writeStream.foreachBatch(_partials_writer(sink, summarize))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
     )
     return writer.start()
 
 
-def read_windows(spark: SparkSession, sink: str) -> DataFrame:
+def read_partials(spark: SparkSession, sink: str) -> DataFrame:
+    """What each micro-batch found for each window."""
+    return spark.read.parquet(f"{sink}/partials").drop("batch")
+
+
+def read_windows(spark: SparkSession, sink: str, keys: tuple[str, ...] = ("station",)) -> DataFrame:
     """The sink's windows: all partial summaries merged."""
-    partials = spark.read.parquet(f"{sink}/partials")
-    return merge_summaries(partials.drop("batch"), ["station"])
+    return merge_summaries(read_partials(spark, sink), list(keys))
 
 
 def deduplicate_feed(spark: SparkSession, source: str, table: str, checkpoint: str,
