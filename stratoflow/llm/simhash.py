@@ -134,8 +134,13 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -
     no other row of its group has one.
     """
     _, groups = simhash_groups(docs, shingle, max_bits)
-    kept = groups.select(F.col("component_id").alias("kept_id"), F.col("component_hash").alias("kept_hash")).distinct()
-    # named apart from any column of docs
-    marked = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("kept_id"), F.xxhash64("text").alias("kept_hash"))
-    same = marked["kept_id"].eqNullSafe(kept["kept_id"]) & (marked["kept_hash"] == kept["kept_hash"])
-    return marked.join(kept, same, "left_semi").dropDuplicates(["kept_id", "kept_hash"]).select("row.*")
+    # keys without nulls, so that the join and the removal of repeats share one shuffle of the texts
+    keys = ["nameless", "kept_id", "kept_hash"]
+
+    def keyed(id_, hash_):
+        return [F.isnull(id_).alias(keys[0]), F.coalesce(id_, F.lit(0)).alias(keys[1]), hash_.alias(keys[2])]
+
+    kept = groups.select(*keyed(F.col("component_id"), F.col("component_hash"))).distinct()
+    row = F.struct(*[f"`{c}`" for c in docs.columns]).alias("row")  # named apart from any column of docs
+    marked = docs.select(row, *keyed(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    return marked.join(kept, keys, "left_semi").dropDuplicates(keys).select("row.*")
