@@ -20,9 +20,8 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def _ranged(df: DataFrame, order: list[str], partitions: int | None, scratch: str) -> DataFrame:
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
     ranged = (
-        df.repartitionByRange(n, *order)
+        df.repartitionByRange(*([partitions] if partitions else []), *order)  # else their size decides the number
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))

@@ -44,20 +44,24 @@ def merge_summaries(partials: DataFrame, keys: list[str]) -> DataFrame:
 
 def window_values(df: DataFrame, keys: list[str], time: str, value: str,
                   size: str, slide: str) -> DataFrame:
-    """Per key and window, every value ordered by time and then by value.
+    """Per key and window, ``seen``: every value with its time.
 
     A window's list is bounded by the window length times the key's rate.
     """
-    ordered = F.array_sort(F.collect_list(F.struct(F.col(time).alias("t"), F.col(value).alias("v"))))
     return (
         df.where(F.col(value).isNotNull() & F.col(time).isNotNull())
         .groupBy(*keys, F.window(time, size, slide).alias("w"))
-        .agg(ordered.alias("_vals"))
-        .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                F.transform("_vals", lambda s: s["v"]).alias("readings"))
+        .agg(F.collect_list(F.struct(F.col(time).alias("t"), F.col(value).alias("v"))).alias("seen"))
+        .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "seen")
     )
 
 
+def merge_values(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine the window values of disjoint inputs into ``readings``, ordered by time and then by value."""
+    seen = F.array_sort(F.flatten(F.collect_list("seen")))
+    return partials.groupBy(*keys, "window_start", "window_end").agg(F.transform(seen, lambda s: s["v"]).alias("readings"))
+
+
 def as_extrema(summary: DataFrame, keys: list[str], count: str, lo: str, hi: str,
                mean: str | None = None, cast: str | None = None) -> DataFrame:
     """Name a window summary's columns for a report."""

@@ -57,6 +57,12 @@ def booking_relation_of(spark: SparkSession, data_dir: str, converters=None) ->
     return relation(cells(spark, data_dir), converters=converters)
 
 
+def holding(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The relation of only some columns, for reports to which keys without any of these do not count."""
+    mapped = [c for c in RELATION_COLUMNS if c[0] in columns]
+    return relation(cells(spark, data_dir), mapped, every_key=False)
+
+
 def charges(rel: DataFrame) -> list[Column]:
     return [F.col("charge1"), F.col("charge2"), F.col("charge3")]
 
@@ -260,7 +266,7 @@ def booking_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPO
 
     All five figures come from one aggregation over one read of the store.
     """
-    rel = booking_relation_of(spark, data_dir)
+    rel = holding(spark, data_dir, "dob", "charge1", "charge2", "charge3")
     born = dob_instant(F.col("dob"))
     cutoff = cohort_cutoff(as_of)
     battery = any_charge(rel, lambda c: c.contains("BATTERY"))
@@ -280,7 +286,7 @@ def booking_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPO
 def battery_ratio_by_location(spark: SparkSession, data_dir: str,
                               as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     """Per location with a BATTERY booking: older and younger counts and their ratio."""
-    rel = booking_relation_of(spark, data_dir)
+    rel = holding(spark, data_dir, "dob", "location", "charge1", "charge2", "charge3")
     rel = rel.where(any_charge(rel, lambda c: c.contains("BATTERY")))
     born = dob_instant(F.col("dob"))
     cutoff = cohort_cutoff(as_of)
@@ -301,7 +307,7 @@ def _charge_set(rel: DataFrame) -> Column:
 
 def charge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings holding each charge text in at least one slot."""
-    rel = booking_relation_of(spark, data_dir)
+    rel = holding(spark, data_dir, "charge1", "charge2", "charge3")
     return (
         rel.select(F.explode(_charge_set(rel)).alias("charge"))
         .groupBy("charge").agg(F.count(F.lit(1)).alias("bookings"))
@@ -313,7 +319,7 @@ def charge_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A booking has at most three charges, so it yields at most three pairs.
     """
-    rel = booking_relation_of(spark, data_dir)
+    rel = holding(spark, data_dir, "charge1", "charge2", "charge3")
     s = F.array_sort(_charge_set(rel))
     pairs = F.filter(
         F.flatten(F.transform(s, lambda a: F.transform(s, lambda b: F.struct(a.alias("a"), b.alias("b"))))),
@@ -336,7 +342,7 @@ def bookings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_defendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defendants with two or more bookings, with first and last booking dates."""
-    rel = booking_relation_of(spark, data_dir).where(F.col("name").isNotNull())
+    rel = holding(spark, data_dir, "name", "bookdate").where(F.col("name").isNotNull())
     d = parse_mdy(F.col("bookdate"))
     return (
         rel.groupBy("name")
@@ -382,13 +388,12 @@ def approx_top_charges(spark: SparkSession, data_dir: str, share: float = 0.05)
     shuffle carries one row per distinct text per task; the counts are exact,
     which meets any estimation bound.
     """
-    rel = booking_relation_of(spark, data_dir)
+    rel = holding(spark, data_dir, "charge1", "charge2", "charge3")
     slots = rel.select(F.explode(F.array(*charges(rel))).alias("charge")).where(
         F.col("charge").isNotNull() & (F.col("charge") != "")
     )
     per_text = slots.groupBy("charge").agg(F.count(F.lit(1)).cast("double").alias("slots"))
-    total = per_text.agg(F.sum("slots")).first()[0] or 0.0
-    return per_text.where(F.col("slots") >= share * total)
+    return per_text.where(F.col("slots") >= share * per_text.agg(F.sum("slots")).scalar())
 
 
 # ---------------------------------------------------------------- expected-result SQL

@@ -27,7 +27,7 @@ from stratoflow.functions.sensor import (
 )
 from stratoflow.operators.gaps import gaps
 from stratoflow.operators.sequence import running_max_before
-from stratoflow.operators.windows import as_extrema, window_summary, window_values
+from stratoflow.operators.windows import as_extrema, merge_values, window_summary, window_values
 from stratoflow.session import materialize, read_table, run_folder
 from stratoflow.streaming.sensor_stream import (
     direction_windows,
@@ -66,7 +66,11 @@ def sensor_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_window_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of each station's sliding windows, by event time then value."""
-    return window_values(sensor_readings(spark, data_dir), ["station"], "event_time", "reading", SIZE, SLIDE)
+
+    def collect(feed: DataFrame) -> DataFrame:
+        return window_values(readings(feed), ["station"], "event_time", "reading", SIZE, SLIDE)
+
+    return merge_values(read_partials(spark, _run_stream(spark, data_dir, "sensor_window_values", collect)), ["station"])
 
 
 def sensor_window_extrema_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,10 +251,21 @@ def approx_direction_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct (station, line) once, with its first arrival and number of copies."""
-    return lines(spark, data_dir).groupBy("station", "value").agg(
-        F.min("received_at").alias("first_received"), F.count(F.lit(1)).alias("copies")
+    """Each distinct (station, line) once, with its first arrival and number of copies.
+
+    Every micro-batch of the stream writes its own distinct lines, so the stream
+    holds no state, and a copy that arrives however late still joins its line in
+    the table.
+    """
+
+    def distinct(feed: DataFrame) -> DataFrame:
+        return feed.groupBy("station", "value").agg(F.min("received_at").alias("first_received"), F.count("*").alias("copies"))
+
+    sink = _run_stream(spark, data_dir, "sensor_stream_dedup", distinct)
+    merged = read_partials(spark, sink).groupBy("station", "value").agg(
+        F.min("first_received").alias("first_received"), F.sum("copies").alias("copies")
     )
+    return materialize(merged, f"{sink}/table")
 
 
 def sensor_late_lines(spark: SparkSession, data_dir: str,

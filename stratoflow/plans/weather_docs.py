@@ -83,7 +83,7 @@ def weather_doc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the valid documents as one batch; the staging table holds only this batch."""
     staging = run_folder(spark, "weather_staging") + "/staging"
-    staged_rows(spark, data_dir, STAGING_AS_OF).write.mode("overwrite").parquet(staging)
+    staged_rows(spark, data_dir, STAGING_AS_OF).write.parquet(staging)
     return flatten_observations(spark.read.parquet(staging))
 
 

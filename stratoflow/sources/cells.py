@@ -14,6 +14,9 @@ single shuffle, and no per-cell intermediate table is materialized.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,20 +44,22 @@ def text_bytes(text: Column) -> Column:
     return text.cast("binary")
 
 
-def relation(cells: DataFrame, columns=RELATION_COLUMNS, converters=None) -> DataFrame:
+def relation(cells: DataFrame, columns=RELATION_COLUMNS, converters=None, every_key: bool = True) -> DataFrame:
     """One row per row key with the newest value of each mapped cell, as text.
 
     ``columns`` lists ``(column, family, qualifier)``; a row without such a cell
     gets NULL.  ``converters`` maps a column name to a ``Column -> Column``
-    function applied to its decoded text.
+    function applied to its decoded text.  Without ``every_key``, only the mapped
+    cells are read, and keys that have none of them are left out.
     """
+    if not every_key:
+        cells = cells.where(reduce(or_, [(F.col("family") == fam) & (F.col("qualifier") == qual) for _, fam, qual in columns]))
     converters = converters or {}
     order = F.struct("version", "seq")
     aggs = []
     for name, fam, qual in columns:
         here = (F.col("family") == fam) & (F.col("qualifier") == qual)
         aggs.append(F.max_by(F.col("value"), F.when(here, order)).alias(name))
-    # Every key gets a row, even one holding no mapped cell.
     grouped = cells.groupBy("row_key").agg(*aggs)
     out = [F.col("row_key")]
     for name, _, _ in columns:

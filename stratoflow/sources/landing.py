@@ -96,13 +96,17 @@ def archive_batches(spark: SparkSession, landing: str, archive: str, batches: li
     Each call fills a folder of its own, so late documents of an archived batch
     join it without touching its files, and an interrupted move can go on.
     """
+    move_folders(spark, landing, f"{archive}/load=n{uuid.uuid4().hex}", batches)
+
+
+def move_folders(spark: SparkSession, source: str, target: str, names: list[str]) -> None:
+    """Move those of the named folders that exist from ``source`` to the new folder ``target``."""
     path = spark._jvm.org.apache.hadoop.fs.Path
-    target = path(archive, f"load=n{uuid.uuid4().hex}")
-    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
-    files.mkdirs(target)
-    for name in batches:
-        if not files.rename(path(landing, name), path(target, name)):
-            raise OSError(f"{landing}/{name} could not be moved to {target}")
+    files = path(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path(target))
+    for name in names:
+        if files.exists(path(source, name)) and not files.rename(path(source, name), path(target, name)):
+            raise OSError(f"{source}/{name} could not be moved to {target}")
 
 
 def as_lines(landed: DataFrame) -> DataFrame:

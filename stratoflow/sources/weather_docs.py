@@ -130,6 +130,13 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     # value glued on, and a second value after a comma becomes element [1].
     strict = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     single = F.col("_strict").isNotNull() & F.expr("variant_get(_strict, '$[1]') IS NULL")
+    # The strict parse refuses repeated member names.  Such a body is one JSON
+    # value if a member put behind it is found; that parse allows single quotes.
+    behind = F.get_json_object(F.concat(F.lit('{"body":'), text, F.lit(',"end":"'), F.md5(text), F.lit('"}')), "$.end")
+    unquoted = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"', "")
+    single = F.when(F.col("_strict").isNotNull(), single).otherwise(
+        F.coalesce((behind == F.md5(text)) & ~unquoted.contains("'"), F.lit(False))
+    )
     parsed = F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS)
     out = (
         docs.withColumn("_strict", strict)

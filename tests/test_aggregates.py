@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratoflow.operators.latest import rows_at_group_max
 from stratoflow.operators.sequence import dense_sequence, running_max_before
 from stratoflow.operators.trend import slope
-from stratoflow.operators.windows import window_summary, window_values
+from stratoflow.operators.windows import merge_values, window_summary, window_values
 from stratoflow.session import run_folder
 
 
@@ -47,7 +47,7 @@ def test_sliding_windows(spark):
             for r in window_summary(zero, ["station"], "t", "v", "10 seconds", "5 seconds").collect()}
     assert got0 == {10: (3, 0, 66), 15: (5, 0, 350), 20: (2, 10, 350), 25: (1, 0, 0), 30: (1, 0, 0)}
     vals = {(r.window_start - dt.datetime(2014, 12, 24, 8, 0)).seconds: r.readings
-            for r in window_values(df, ["station"], "t", "v", "10 seconds", "5 seconds").collect()}
+            for r in merge_values(window_values(df, ["station"], "t", "v", "10 seconds", "5 seconds"), ["station"]).collect()}
     assert vals[15] == [66, 65, 350, 10]
 
 
