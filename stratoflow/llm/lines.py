@@ -1,11 +1,12 @@
 """Removes passages that an earlier document, or an earlier part of the same one, holds already.
 
-Texts are cut into lines, and long lines after each sentence.  By winnowing, a
-document is known by a few of its lines' hashes: the smallest in each window of
-lines that holds ``words`` words.  Two texts that share a run of so many words
-share a window, and so its fingerprint.  Fingerprints join with their first
-occurrence in the corpus; from there the match is followed line by line in both
-directions, and the later run is deleted.
+Texts are cut into lines of one word each, so a passage may begin and end anywhere.
+A document is known by the hashes of some of its windows of ``words`` words: those
+at the start of a sentence, and by winnowing the smallest of each ``words`` windows
+in a row.  So texts share a mark if they share that many words from the start of a
+sentence, or twice as many anywhere.  Marks join with their first occurrence in the
+corpus, which holds the same words; from there the match is followed word by word
+in both directions, and the later run is deleted.
 """
 
 from __future__ import annotations
@@ -15,19 +16,27 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratoflow.llm.batches import text_slices
 from stratoflow.session import materialize, run_folder
 
 LEAST_WORDS = 25  # of a run that counts as repeated
-LINE_END = r"(?<=\n)|(?<=[.!?] )"  # lines keep the sign that ends them
+LINE_END = r"(?<=[ \n])"  # lines, of one word or none, keep the sign that ends them
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def lines_of(text: str) -> list[str]:
     """The lines that ``LINE_END`` cuts, without the line break or space at their end."""
-    return text.replace(". ", ".\n").replace("! ", "!\n").replace("? ", "?\n").split("\n")
+    return text.replace("\n", " ").split(" ")
+
+
+def sentence_starts(text: str) -> np.ndarray:
+    """Which of ``lines_of(text)`` begin a sentence or follow a line break."""
+    sentences = text.replace(". ", ".\n").replace("! ", "!\n").replace("? ", "?\n").split("\n")
+    sizes = np.fromiter(map(str.count, sentences, repeat(" ")), np.int64, len(sentences)) + 1
+    return np.cumsum(sizes) - sizes
 
 
 def select_minima(hashes: np.ndarray, words: np.ndarray, least: int) -> np.ndarray:
@@ -51,6 +60,38 @@ def select_minima(hashes: np.ndarray, words: np.ndarray, least: int) -> np.ndarr
     return np.unique(chosen)
 
 
+def select_marks(words: np.ndarray, owner: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of ``least`` words that stand for texts: their first words, their hashes, and which are refrains.
+
+    ``words`` are the words' hashes, ``owner`` their texts in ascending order and
+    ``starts`` the words that begin a sentence.  A refrain came less than
+    ``least`` words before, and first in the same sentence.
+    """
+    count = max(len(words) - least + 1, 0)
+    hashes = np.zeros(count, np.uint64)
+    for k in range(least):
+        hashes = hashes * _MIX + words[k : k + count]
+    hashes = hashes.view(np.int64)
+    whole = owner[:count] == owner[least - 1 :][:count]
+    # least - 1 windows between two texts are not whole, so no text's marks depend on its neighbours
+    edge = np.full(least - 1, np.iinfo(np.int64).max)
+    ranks = np.concatenate([edge, np.where(whole, hashes, np.iinfo(np.int64).max), edge])
+    chosen = np.zeros(count, bool)
+    smallest = select_minima(ranks, np.ones(len(ranks), np.int64), least) - len(edge)
+    chosen[smallest[(smallest >= 0) & (smallest < count)]] = True
+    chosen[starts[starts < count]] = True
+    at = np.flatnonzero(chosen & whole)
+
+    order = np.argsort(hashes[at], kind="stable")
+    place = at[order]
+    again = np.zeros(len(at), bool)
+    again[1:] = (hashes[place[1:]] == hashes[place[:-1]]) & (owner[place[1:]] == owner[place[:-1]])
+    first = place[np.maximum.accumulate(np.where(again, 0, np.arange(len(at))))]
+    refrain = np.zeros(len(at), bool)
+    refrain[order] = again & (np.diff(place, prepend=-least) < least) & (np.searchsorted(starts, first, "right") == np.searchsorted(starts, place, "right"))
+    return at, hashes[at], refrain
+
+
 def equal_runs(own: np.ndarray, words: np.ndarray, start: int, other: np.ndarray, least: int) -> list[tuple[int, int]]:
     """Runs in which ``own`` lines, the first of which is line ``start``, equal ``other`` ones and hold ``least`` words."""
     equal = np.zeros(len(own) + 2, bool)
@@ -60,6 +101,17 @@ def equal_runs(own: np.ndarray, words: np.ndarray, start: int, other: np.ndarray
     return [(start + int(a), start + int(b)) for a, b in zip(edges[::2], edges[1::2]) if total[b] - total[a] >= least]
 
 
+def united(runs: set[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same places in as few runs as hold them."""
+    found: list[tuple[int, int]] = []
+    for first, end in sorted(runs):
+        if found and first <= found[-1][1]:
+            found[-1] = (found[-1][0], max(end, found[-1][1]))
+        else:
+            found.append((first, end))
+    return found
+
+
 def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """``doc_key, runs``: for each document with later copies of passages, where these lie in its lines.
 
@@ -72,60 +124,66 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest
 
+        blank = xxh3_64_intdigest("")
         for batch in text_slices(batches, "text"):
-            hashes, words, minima = [], [], []
-            for text in batch.column("text").to_pylist():
-                lines = lines_of(text)
-                own = np.fromiter(map(xxh3_64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
-                counts = np.fromiter(map(str.count, lines, repeat(" ")), np.int32, len(lines)) + np.fromiter(map(bool, lines), np.int32, len(lines))
-                hashes.append(own)
-                words.append(counts)
-                minima.append(select_minima(own, counts, least).astype(np.int32))
+            texts = batch.column("text").to_pylist()
+            sizes = np.array([text.count(" ") + text.count("\n") + 1 for text in texts], np.int64)
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            together = "\n".join(texts)
+            own = np.fromiter(map(xxh3_64_intdigest, lines_of(together)), np.uint64, ends[-1])
+            filled = np.flatnonzero(own != blank)
+            owner = np.repeat(np.arange(len(texts)), sizes)[filled]
+            starts = np.unique(np.searchsorted(filled, sentence_starts(together)))
+            at, marks, refrain = select_marks(own[filled], owner, starts, least)
+            hashes = np.maximum(own.astype(np.uint32), 1)  # half a hash will do to follow a match
+            hashes[own == blank] = 0
+            places = pa.StructArray.from_arrays([pa.array(marks), pa.array((filled[at] - ends[owner[at]]).astype(np.int32)), pa.array(refrain)], ["mark", "at", "refrain"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("doc_key"), pa.array(hashes, pa.list_(pa.int64())), pa.array(words, pa.list_(pa.int32())), pa.array(minima, pa.list_(pa.int32()))],
-                ["doc_id", "doc_key", "hashes", "words", "minima"],
+                [
+                    batch.column("doc_id"), batch.column("doc_key"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int32))),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[at], np.arange(len(texts) + 1)), pa.int32()), places),
+                ],
+                ["doc_id", "doc_key", "hashes", "marks"],
             )
 
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
     cut_docs = materialize(
-        texts.mapInArrow(cut, "doc_id long, doc_key long, hashes array<long>, words array<int>, minima array<int>"), f"{folder}/lines"
-    )
-    marks = cut_docs.select("doc_id", "doc_key", F.size("hashes").alias("n_lines"), F.explode("minima").alias("at"), F.col("hashes").alias("all")).select(
-        "doc_id", "doc_key", "n_lines", "at", F.element_at("all", F.col("at") + 1).alias("mark")
-    )
-    place = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "doc_key", "at")
-    firsts = marks.groupBy("mark").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select(
-        "mark", F.col("first.doc_key").alias("from_key"), F.col("first.at").alias("from_at")
+        texts.mapInArrow(cut, "doc_id long, doc_key long, hashes array<int>, marks array<struct<mark: long, at: int, refrain: boolean>>"), f"{folder}/lines"
     )
-    firsts = materialize(firsts, f"{folder}/firsts")  # apart from the join, which can then split a very common mark
-    shift = F.col("at") - F.col("from_at")
-    matches = marks.join(firsts, "mark").select("doc_key", "n_lines", "from_key", shift.alias("shift")).where("doc_key <> from_key or shift > 0").distinct()
+    marks = cut_docs.select("doc_id", "doc_key", F.inline("marks"))
+    # one shuffle finds the first place of each mark and tells it to all others
+    in_order = Window.partitionBy("mark").orderBy(F.asc_nulls_last("doc_id"), "doc_key", "at")
+    marks = marks.select("*", F.first("doc_key").over(in_order).alias("from_key"), F.first("at").over(in_order).alias("from_at"))
+    # a phrase said over and over within one sentence is no copy of itself
+    later_ones = marks.where("doc_key <> from_key or (at > from_at and not refrain)")
+    matches = later_ones.groupBy("doc_key", "from_key", (F.col("at") - F.col("from_at")).alias("shift")).agg(F.min("at").alias("low"), F.max("at").alias("high"))
     # the same columns for both documents of a match, so that Spark shuffles them once
-    whole = cut_docs.select("doc_key", F.struct("hashes", "words").alias("lines")).dropDuplicates(["doc_key"])
-    # no more of the earlier document goes along than the later one can match
-    sources = whole.select(F.col("doc_key").alias("from_key"), F.col("lines.hashes").alias("earlier"))
-    start = F.greatest(F.col("shift"), F.lit(0))
+    whole = cut_docs.select("doc_key", "hashes").dropDuplicates(["doc_key"])
+    sources = whole.select(F.col("doc_key").alias("from_key"), F.col("hashes").alias("earlier"))
+    # beyond its outer marks a match goes on for less than 2 * least words, or else there are other marks; blank lines may lie between
+    around = 10 * least
+    start = F.greatest(F.col("shift"), F.col("low") - around, F.lit(0))
     aligned = matches.join(sources, "from_key").select(
-        "doc_key", start.alias("start"), F.slice("earlier", start - F.col("shift") + 1, F.greatest(F.col("n_lines") - start, F.lit(0))).alias("earlier")
+        "doc_key", start.alias("start"), F.slice("earlier", start - F.col("shift") + 1, F.col("high") + around - start).alias("earlier")
     )
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, found = [], []
-            for key, hashes, words, start, earlier in zip(*(batch.column(c) for c in ("doc_key", "hashes", "words", "start", "earlier"))):
-                runs = equal_runs(hashes.values.to_numpy(), words.values.to_numpy(), start.as_py(), earlier.values.to_numpy(), least)
+            for key, hashes, start, earlier in zip(*(batch.column(c) for c in ("doc_key", "hashes", "start", "earlier"))):
+                own = hashes.values.to_numpy()
+                runs = equal_runs(own, own != 0, start.as_py(), earlier.values.to_numpy()[: len(own)], least)
                 if runs and (not keys or keys[-1] != key.as_py()):
                     keys.append(key.as_py())
                     found.append(set())
                 if runs:  # the rows of a document mostly follow each other
                     found[-1].update(runs)
-            lists = [[{"first": a, "end": b} for a, b in sorted(runs)] for runs in found]
+            lists = [[{"first": a, "end": b} for a, b in united(runs)] for runs in found]
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lists, run)], ["doc_key", "runs"])
 
     run = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
-    later = whole.select("doc_key", "lines.hashes", "lines.words")
-    shared = [F.slice(c, F.col("start") + 1, F.size("earlier")).alias(c) for c in ("hashes", "words")]
-    runs = aligned.join(later, "doc_key").select("doc_key", *shared, "start", "earlier").mapInArrow(follow, "doc_key long, runs array<struct<first: int, end: int>>")
+    shared = F.slice("hashes", F.col("start") + 1, F.size("earlier")).alias("hashes")
+    runs = aligned.join(whole, "doc_key").select("doc_key", shared, "start", "earlier").mapInArrow(follow, "doc_key long, runs array<struct<first: int, end: int>>")
     runs = runs.groupBy("doc_key").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
     return materialize(runs, f"{folder}/runs")
 

@@ -61,3 +61,17 @@ def test_repeats_go_and_the_rest_stays(spark):
     left = {line for t in texts.values() for line in lines.lines_of(t or "")}
     assert {line for t in docs.values() for line in lines.lines_of(t)} <= left | {""}
     assert lines.drop_repeated_lines(table.limit(0)).count() == 0
+
+
+def words(draw, count):
+    return " ".join("".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(count))
+
+
+def test_passages_amid_long_sentences(spark):
+    draw = random.Random(11)
+    passages = [words(draw, 49) for _ in range(30)]
+    around = [(words(draw, 40), words(draw, 40)) for _ in range(60)]
+    texts = [f"{a} {passages[i % 30]} {b}" for i, (a, b) in enumerate(around)]
+    found = dict(lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert [found[i] for i in range(30)] == texts[:30]
+    assert [found[i] for i in range(30, 60)] == [f"{a} {b}" for a, b in around[30:]]
