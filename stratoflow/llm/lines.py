@@ -119,38 +119,40 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     are one document.  Earlier means a smaller ``doc_id``; documents without an
     id come last.  Runs of one document may overlap.
     """
-    folder = run_folder(docs.sparkSession, "repeated_runs")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all texts' lines, 0 for blank ones, and where each text begins, with the end of the last."""
         from xxhash import xxh3_64_intdigest
 
-        blank = xxh3_64_intdigest("")
+        bounds = np.cumsum([0, *(text.count(" ") + text.count("\n") + 1 for text in texts)])
+        own = np.fromiter(map(xxh3_64_intdigest, lines_of("\n".join(texts))), np.uint64, bounds[-1])
+        own[own == xxh3_64_intdigest("")] = 0
+        return own, bounds
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             texts = batch.column("text").to_pylist()
-            sizes = np.array([text.count(" ") + text.count("\n") + 1 for text in texts], np.int64)
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            together = "\n".join(texts)
-            own = np.fromiter(map(xxh3_64_intdigest, lines_of(together)), np.uint64, ends[-1])
-            filled = np.flatnonzero(own != blank)
-            owner = np.repeat(np.arange(len(texts)), sizes)[filled]
-            starts = np.unique(np.searchsorted(filled, sentence_starts(together)))
+            own, bounds = hashed(texts)
+            filled = np.flatnonzero(own)
+            owner = np.repeat(np.arange(len(texts)), np.diff(bounds))[filled]
+            starts = np.unique(np.searchsorted(filled, sentence_starts("\n".join(texts))))
             at, marks, refrain = select_marks(own[filled], owner, starts, least)
-            hashes = np.maximum(own.astype(np.uint32), 1)  # half a hash will do to follow a match
-            hashes[own == blank] = 0
-            places = pa.StructArray.from_arrays([pa.array(marks), pa.array((filled[at] - ends[owner[at]]).astype(np.int32)), pa.array(refrain)], ["mark", "at", "refrain"])
+            of = pa.array(owner[at])
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"), batch.column("doc_key"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int32))),
-                    pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[at], np.arange(len(texts) + 1)), pa.int32()), places),
-                ],
-                ["doc_id", "doc_key", "hashes", "marks"],
+                [batch.column("doc_id").take(of), batch.column("doc_key").take(of), pa.array(marks), pa.array((filled[at] - bounds[owner[at]]).astype(np.int32)), pa.array(refrain)],
+                ["doc_id", "doc_key", "mark", "at", "refrain"],
             )
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            own, bounds = hashed(batch.column("text").to_pylist())
+            half = np.where(own == 0, 0, np.maximum(own.astype(np.uint32), 1)).astype(np.uint32)  # will do to follow a match
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_key"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(half.view(np.int32)))], ["doc_key", "hashes"]
+            )
+
+    # hashing the texts twice takes less than keeping all hashes and marks on disk
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
-    cut_docs = materialize(
-        texts.mapInArrow(cut, "doc_id long, doc_key long, hashes array<int>, marks array<struct<mark: long, at: int, refrain: boolean>>"), f"{folder}/lines"
-    )
-    marks = cut_docs.select("doc_id", "doc_key", F.inline("marks"))
+    marks = texts.mapInArrow(mark, "doc_id long, doc_key long, mark long, at int, refrain boolean")
     # one shuffle finds the first place of each mark and tells it to all others
     in_order = Window.partitionBy("mark").orderBy(F.asc_nulls_last("doc_id"), "doc_key", "at")
     marks = marks.select("*", F.first("doc_key").over(in_order).alias("from_key"), F.first("at").over(in_order).alias("from_at"))
@@ -158,7 +160,7 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     later_ones = marks.where("doc_key <> from_key or (at > from_at and not refrain)")
     matches = later_ones.groupBy("doc_key", "from_key", (F.col("at") - F.col("from_at")).alias("shift")).agg(F.min("at").alias("low"), F.max("at").alias("high"))
     # the same columns for both documents of a match, so that Spark shuffles them once
-    whole = cut_docs.select("doc_key", "hashes").dropDuplicates(["doc_key"])
+    whole = texts.select("doc_key", "text").mapInArrow(cut, "doc_key long, hashes array<int>").dropDuplicates(["doc_key"])
     sources = whole.select(F.col("doc_key").alias("from_key"), F.col("hashes").alias("earlier"))
     # beyond its outer marks a match goes on for less than 2 * least words, or else there are other marks; blank lines may lie between
     around = 10 * least
@@ -185,7 +187,7 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     shared = F.slice("hashes", F.col("start") + 1, F.size("earlier")).alias("hashes")
     runs = aligned.join(whole, "doc_key").select("doc_key", shared, "start", "earlier").mapInArrow(follow, "doc_key long, runs array<struct<first: int, end: int>>")
     runs = runs.groupBy("doc_key").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
-    return materialize(runs, f"{folder}/runs")
+    return materialize(runs, run_folder(docs.sparkSession, "repeated_runs"))
 
 
 def drop_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:

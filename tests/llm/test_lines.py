@@ -75,3 +75,12 @@ def test_passages_amid_long_sentences(spark):
     found = dict(lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
     assert [found[i] for i in range(30)] == texts[:30]
     assert [found[i] for i in range(30, 60)] == [f"{a} {b}" for a, b in around[30:]]
+
+
+def test_passages_whose_lines_stand_apart_in_an_earlier_text(spark):
+    draw = random.Random(12)
+    passage = [words(draw, 5) + "." for _ in range(20)]
+    apart = "\n".join(f"{line}\n{words(draw, 20)}." for line in passage for _ in range(8))
+    texts = [apart, "\n".join(passage), "\n".join([words(draw, 9), *passage])]
+    found = dict(lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert found == {0: texts[0], 1: texts[1], 2: texts[2].split("\n")[0] + "\n"}
