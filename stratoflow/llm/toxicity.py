@@ -23,6 +23,8 @@ from stratoflow.llm.batches import text_slices
 BUCKETS = 1 << 18  # n-grams share this many embeddings
 GRAMS = range(3, 7)  # lengths of n-grams in bytes, word ends included
 WINDOW = 8  # words
+LONGEST = 64  # bytes of a word; longer runs are cut into pieces
+PIECE = 12  # bytes, so that a window of pieces holds about as much text as one of words
 EDGE_SIGNS = b".,;:!?\"'()[]{}#$%&*-"
 MAX_LABELLED = 1_500  # labelled documents of each class to train on
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -30,7 +32,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram buckets of all words in order, and how many each word has (one at least)."""
-    marked = [b"<" + word.strip(EDGE_SIGNS)[:64] + b">" for word in words]
+    marked = [word[1:] if word[:1] == b" " else b"<" + word.strip(EDGE_SIGNS) + b">" for word in words]
     lengths = np.fromiter(map(len, marked), np.int64, len(marked))
     text = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint64)
     owner, ends = np.repeat(np.arange(len(marked)), lengths), np.repeat(np.cumsum(lengths), lengths)
@@ -50,11 +52,24 @@ def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return buckets[order], np.bincount(owners, minlength=len(marked))
 
 
+def pieces_of(word: bytes) -> list[bytes]:
+    """The word, or if it is too long, pieces that hold all its n-grams, each after a space to tell it from a word.
+
+    Long runs are mostly text without spaces, as in Chinese or Thai, or words joined by other signs.
+    """
+    inner = word.strip(EDGE_SIGNS)
+    if len(inner) <= LONGEST:
+        return [word]
+    marked, shared = b"<" + inner + b">", GRAMS[-1] - 1
+    return [b" " + marked[k : k + PIECE] for k in range(0, len(marked) - shared, PIECE - shared)]
+
+
 def _numbered(texts: list[str | None], known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of the texts' words in order, and where each text ends; a text without words has an empty one."""
     words, ends = [], []
     for text in texts:
-        words += (text or "").lower().encode().split() or [b""]
+        own = (text or "").lower().encode().split() or [b""]
+        words += own if max(map(len, own)) <= LONGEST else [piece for word in own for piece in pieces_of(word)]
         ends.append(len(words))
     return np.fromiter(map(known.__getitem__, words), np.int64, len(words)), np.array(ends, np.int64)
 

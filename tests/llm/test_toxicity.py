@@ -40,3 +40,23 @@ def test_scores_of_all_rows(spark):
     assert toxicity.score_toxicity(docs.limit(0), model, ["doc_id"]).count() == 0
     none = toxicity.train_toxicity(docs, labels.limit(0))
     assert {r.score for r in toxicity.score_toxicity(docs, none, ["doc_id"]).collect()} == {0.5}
+
+
+def test_words_far_into_a_run_without_spaces():
+    train = made_up(400, 1)
+    model = toxicity.fit([t for _, t, _ in train], np.array([y for *_, y in train]))
+    calm = [t.split() for _, t, toxic in made_up(60, 4) if not toxic and len(t) > 200]
+    for sign in ("-", "\u00a0", "、"):
+        scores = model.scorer()([sign.join(words) for words in calm])
+        # an invented insult, as in the texts above
+        worse = model.scorer()([sign.join([*words[:30], "grumblefax", *words[30:]]) for words in calm])
+        assert np.mean(worse >= 0.5) > 0.9 and np.mean(scores < 0.5) > 0.9
+
+
+def test_pieces_hold_every_gram():
+    for length in range(60, 100):
+        word = bytes(random.Random(length).choices(range(97, 123), k=length))
+        marked, pieces = b"<" + word + b">", toxicity.pieces_of(word)
+        grams = {marked[k : k + n] for n in toxicity.GRAMS for k in range(len(marked) - n + 1)}
+        assert length <= 64 or all(any(g in p for p in pieces) for g in grams)
+        assert set(toxicity.word_grams(pieces)[0]) == set(toxicity.word_grams([word])[0])
