@@ -215,15 +215,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     """Train on whole texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
     At most ``max_labelled`` documents of each class are used, chosen by a hash
-    of their id.  Null labels and ids don't count; of contradicting labels 1 wins.
+    of their id, each with one text.  Null labels and ids don't count; of
+    contradicting labels 1 wins.
     """
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("label"))
     chosen = [
         marked.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled) for label in (0, 1)
     ]
     few = chosen[0].union(chosen[1])  # 2 * max_labelled rows at most
-    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(few), "doc_id").select("doc_id", "text", "label")
-    found = texts.toArrow().to_pandas().sort_values(["doc_id", "text"])
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(few), "doc_id")
+    texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"), F.first("label").alias("label"))  # an id may repeat in docs
+    found = texts.toArrow().to_pandas().sort_values("doc_id")
     return fit(found["text"].tolist(), found["label"].to_numpy() == 1)
 
 

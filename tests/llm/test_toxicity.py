@@ -60,3 +60,11 @@ def test_pieces_hold_every_gram():
         grams = {marked[k : k + n] for n in toxicity.GRAMS for k in range(len(marked) - n + 1)}
         assert length <= 64 or all(any(g in p for p in pieces) for g in grams)
         assert set(toxicity.word_grams(pieces)[0]) == set(toxicity.word_grams([word])[0])
+
+
+def test_one_text_of_an_id_that_repeats(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: taken.extend(zip(texts, toxic)))
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(50)] + [(2, "other")], "doc_id long, text string")
+    toxicity.train_toxicity(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int"))
+    assert taken == [("text 9", True), ("other", False)]
