@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratoflow.llm import embeddings, fingerprints, lines, mixing, packing, pii, sharding, simhash, token_store, toxicity
+from stratoflow.llm import embeddings, fingerprints, lines, mixing, packing, pii, sharding, simhash, token_store, toxicity, whitening
 from stratoflow.llm.encoding import tokenizer_spec
 from stratoflow.session import read_table, run_folder
 
@@ -101,3 +101,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier one holds."""
     return lines.drop_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's place along the four directions in which vectors vary most, scaled to unit variance."""
+    return whitening.whiten_vectors(read_table(spark, data_dir, "embeddings"), components=4)
