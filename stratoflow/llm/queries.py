@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratoflow.llm import embeddings, fingerprints, lines, mixing, packing, pii, sharding, simhash, token_store, toxicity, whitening
+from stratoflow.llm import embeddings, fingerprints, language_model, lines, mixing, packing, pii, sharding, simhash, token_store, toxicity, whitening
 from stratoflow.llm.encoding import tokenizer_spec
 from stratoflow.session import read_table, run_folder
 
@@ -88,9 +88,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
 
 
-def held_out():
-    """Whether a document's label is kept from training, to measure the model on."""
-    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+def held_out(parts: int = 3, part: int = 1):
+    """Whether a document is kept from training, to measure the model on: one of ``parts`` by the hash of its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts == part
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +106,12 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's place along the four directions in which vectors vary most, scaled to unit variance."""
     return whitening.whiten_vectors(read_table(spark, data_dir, "embeddings"), components=4)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document's text is to a language model that has read six sevenths of them."""
+    docs, unseen = read_table(spark, data_dir, "documents"), held_out(7, 2)
+    model = language_model.train_model(docs.where(~unseen), order=2)
+    return language_model.score_texts(docs, model, ["doc_id", unseen.alias("held_out")]).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.train_tokens).alias("train_tokens"), "base_score", "score", "perplexity"
+    )
