@@ -53,8 +53,8 @@ def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64), np.array(counts, np.int64)
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """The rows of many batches without their texts, with the texts' hashes and sizes."""
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """The rows of about ``size`` words of text, without the texts but with their words' hashes and numbers."""
     rows, hashes, counts, held = [], [], [], 0
     for batch in text_slices(batches, "text"):
         found = hashed_words(batch.column("text").to_pylist())
@@ -62,7 +62,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.
         hashes.append(found[0])
         counts.append(found[1])
         held += len(found[0])
-        if held >= TOKENS:
+        if held >= size:
             yield pa.Table.from_batches(rows), np.concatenate(hashes), np.concatenate(counts)
             rows, hashes, counts, held = [], [], [], 0
     if rows:
@@ -196,7 +196,7 @@ def train_model(docs: DataFrame, order: int = 2) -> LanguageModel:
     names = [f"w{i}" for i in range(order)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, hashes, counts in _gathered(batches):
+        for _, hashes, counts in _gathered(batches, TOKENS):
             words = [words_before(hashes, counts, k) for k in range(order - 1, 0, -1)] + [hashes]
             keys = _joined(words)
             ranked = np.argsort(keys)
@@ -291,7 +291,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, keep: list[str | Column])
     names = ["n_tokens", "n_known", "base_score", "score", "perplexity"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, hashes, counts in _gathered(batches):
+        for rows, hashes, counts in _gathered(batches, TOKENS):
             found, raw = model.probabilities(hashes, counts)
             starts = np.cumsum(counts) - counts
             base = np.log10((raw + 1) / (model.train_tokens + model.vocabulary + 1))

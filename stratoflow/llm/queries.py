@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratoflow.llm import embeddings, fingerprints, language_model, lines, mixing, packing, pii, sharding, simhash, token_store, toxicity, whitening
+from stratoflow.llm import alignment, embeddings, fingerprints, language_model, lines, mixing, packing, pii, sharding, simhash, token_store, toxicity, whitening
 from stratoflow.llm.encoding import tokenizer_spec
 from stratoflow.session import read_table, run_folder
 
@@ -115,3 +115,9 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_texts(docs, model, ["doc_id", unseen.alias("held_out")]).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.train_tokens).alias("train_tokens"), "base_score", "score", "perplexity"
     )
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, with a digest of the groups that they form."""
+    found = alignment.align_documents(read_table(spark, data_dir, "documents"), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
