@@ -10,7 +10,8 @@ it isn't mounted, they copy one file at a time.  All of the model is read for ab
 ``TOKENS`` words of text, so give a cluster's tasks enough memory to raise that
 number with the size of the corpus.
 
-A word is hashed to 64 bits; an n-gram's hash combines those of its words.
+Words are known by 48 bits of their hash: among ten million words it is unlikely
+that two are taken for one.  An n-gram's hash has 64 bits.
 """
 
 from __future__ import annotations
@@ -21,23 +22,19 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratoflow.llm.batches import text_slices
+from stratoflow.llm.batches import group_bounds, sorted_groups, text_slices
 from stratoflow.session import materialize, run_folder
 
-TOKENS = 4_000_000  # words that a task counts or scores at once
-TEXT_PER_FILE = 1 << 25  # bytes of training text for each file of a kind, about
+TOKENS = 2_000_000  # words that a task counts or scores at once
+TEXT_PER_FILE = 1 << 24  # bytes of training text for each file of a kind, about
 END, START = b"", b" "  # no word is equal to these
-
-# what each kind of file holds beside the hashes
-_VALUES = {"grams": ["<f4"], "contexts": ["<f8", "<f4", "<f4", "<f4"], "words": ["<f8", "<f8"]}
-_FILE = "kind string, level int, shard int, path string, entries long, counts array<long>, adjusted double, raw double"
+_WORD = ~((1 << 16) - 1)  # the bits of a hash that tell a word
 
 
 def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +47,7 @@ def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         words += (text or "").encode().lower().split()  # bytes: only A-Z change, only ASCII white space splits
         words.append(END)
         counts.append(len(words) - before)
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64), np.array(counts, np.int64)
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64) & _WORD, np.array(counts, np.int64)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
@@ -75,17 +72,31 @@ def words_before(hashes: np.ndarray, counts: np.ndarray, steps: int) -> np.ndarr
 
     starts = np.repeat(np.cumsum(counts) - counts, counts)
     place = np.arange(len(hashes)) - steps
-    return np.where(place >= starts, hashes[np.maximum(place, 0)], np.uint64(xxh3_64_intdigest(START)).view(np.int64))
+    return np.where(place >= starts, hashes[np.maximum(place, 0)], np.uint64(xxh3_64_intdigest(START)).view(np.int64) & _WORD)
 
 
 def _joined(words: list[np.ndarray]) -> np.ndarray:
-    """The hash of n-grams from those of their words; ``_key`` gives the same in Spark."""
+    """The hash of n-grams from those of their words."""
     turned = [w.view(np.uint64) for w in words]
     return reduce(lambda a, b: ((a << np.uint64(23)) | (a >> np.uint64(41))) ^ b, turned).view(np.int64)
 
 
-def _key(words: list[str]) -> Column:
-    return reduce(lambda a, b: F.shiftleft(a, 23).bitwiseOR(F.shiftrightunsigned(a, 41)).bitwiseXOR(b), map(F.col, words))
+def _packed(columns: list[np.ndarray]) -> bytes:
+    """Whole numbers by their bytes: all first ones, then all second ones and so on, which compress well."""
+    return b"".join(column.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for column in columns)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(-1, 8, size)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+
+
+def _summed(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct keys in order, where each is first found, and the sums of their values."""
+    order = np.argsort(keys, kind="stable")
+    ranked = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    return ranked[first], order[first], [np.add.reduceat(v[order], first) for v in values]
 
 
 @dataclass
@@ -94,32 +105,32 @@ class LanguageModel:
 
     order: int
     bits: int  # of a hash that tell its file
-    files: dict[tuple[str, int], dict[int, tuple[str, int]]] = field(default_factory=dict)  # by kind and level: shard -> path, entries
+    files: dict[tuple[str, int], dict[int, str]] = field(default_factory=dict)  # by kind and level, then by shard
     discounts: dict[int, np.ndarray] = field(default_factory=dict)  # by level, for counts of 0, 1, 2 and more
     counts: np.ndarray = field(default_factory=lambda: np.zeros(4, np.int64))  # words with an adjusted count of 1, 2, 3, 4
     train_tokens: int = 0
     vocabulary: int = 0
-    adjusted: float = 0.0  # sum of the words' adjusted counts
+    adjusted: int = 0  # sum of the words' adjusted counts
 
     def look_up(self, kind: str, level: int, keys: np.ndarray) -> list[np.ndarray]:
         """The stored values of each key, 0 for keys that the model lacks."""
         order = np.argsort(keys)
         ranked = keys[order]
-        found = [np.zeros(len(keys)) for _ in _VALUES[kind]]
-        shards = ranked.view(np.uint64) >> np.uint64(64 - self.bits)
-        bounds = np.flatnonzero(np.diff(shards, prepend=np.uint64(2**63), append=np.uint64(2**63)))
+        found = [np.zeros(len(keys)) for _ in range({"grams": 1, "words": 2, "contexts": 4}[kind])]
+        shards = _shard(ranked, self.bits)
+        bounds = np.concatenate([[0], np.flatnonzero(np.diff(shards)) + 1, [len(keys)]])
         for start, end in zip(bounds[:-1], bounds[1:]):
-            if (stored := self.files.get((kind, level), {}).get(int(shards[start]))) is None:
+            if (path := self.files.get((kind, level), {}).get(int(shards[start]))) is None:
                 continue
-            with _mapped(stored[0]) as data:
-                known = data[: 8 * stored[1]].view(np.int64)
-                place = np.minimum(np.searchsorted(known, ranked[start:end]), stored[1] - 1)
+            with _mapped(path) as data:
+                known, values = _stored(data, len(found))
+                place = np.minimum(np.searchsorted(known, ranked[start:end]), len(known) - 1)
                 hit = np.flatnonzero(known[place] == ranked[start:end])
-                offset = 8 * stored[1]
-                for values, kind_of in zip(found, _VALUES[kind]):
-                    size = np.dtype(kind_of).itemsize * stored[1]
-                    values[order[start + hit]] = data[offset : offset + size].view(kind_of)[place[hit]]
-                    offset += size
+                at = order[start + hit]
+                for column, (small, large, exact) in zip(found, values):
+                    column[at] = small[place[hit]]
+                    beyond = np.flatnonzero(column[at] == 255)
+                    column[at[beyond]] = exact[np.searchsorted(large, place[hit[beyond]])]
         return found
 
     def probabilities(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,6 +155,39 @@ class LanguageModel:
         return found, raw
 
 
+def _shard(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _stored(data: np.ndarray, columns: int):
+    """The sorted keys of a file, and for each column its small values, and places and values of those from 255 on."""
+    entries, *beyond = data[: 8 * (1 + columns)].view(np.int64).tolist()
+    start = 8 * (1 + columns)
+
+    def part(count: int, kind) -> np.ndarray:
+        nonlocal start
+        start += count * np.dtype(kind).itemsize
+        return data[start - count * np.dtype(kind).itemsize : start].view(kind)
+
+    keys = part(entries, np.int64)
+    large = [(part(n, np.int64), part(n, np.int64)) for n in beyond]
+    return keys, [(part(entries, np.uint8), *pair) for pair in large]
+
+
+def _write(path: str, keys: np.ndarray, columns: list[np.ndarray]) -> None:
+    """The file that ``_stored`` reads."""
+    beyond = [np.flatnonzero(c >= 255) for c in columns]
+    target, place = _file_system(path)
+    if target is None:
+        os.makedirs(os.path.dirname(place), exist_ok=True)
+    with open(place, "wb") if target is None else target.open_output_stream(place) as file:
+        file.write(np.array([len(keys), *map(len, beyond)], np.int64).tobytes() + keys.tobytes())
+        for at, column in zip(beyond, columns):
+            file.write(at.tobytes() + column[at].tobytes())
+        for column in columns:
+            file.write(np.minimum(column, 255).astype(np.uint8).tobytes())
+
+
 class _mapped:
     """A file's bytes, mapped into memory; one that isn't on a mounted path is copied for the time."""
 
@@ -184,100 +228,80 @@ def discounts_for(counts: np.ndarray) -> np.ndarray:
     return np.array([0, *np.clip(found, [0.01, 0.01, 0.01], [1, 2, 3])])
 
 
+_PART = pa.schema([
+    ("kind", pa.string()), ("level", pa.int32()), ("shard", pa.int64()), ("size", pa.int64()), ("data", pa.binary()),
+    ("path", pa.string()), ("counts", pa.list_(pa.int64())), ("adjusted", pa.int64()), ("raw", pa.int64()),
+])
+_PART_SQL = "kind string, level int, shard long, size long, data binary, path string, counts array<long>, adjusted long, raw long"
+
+
 def train_model(docs: DataFrame, order: int = 2) -> LanguageModel:
     """Count all texts of ``docs`` (null: empty) and store the model in the session's shared folder.
 
     Every row counts, repeated ones too.  Without rows, each word gets the probability 1.
     """
-    folder = run_folder(docs.sparkSession, "language_model")
-    text = docs.select("text")
+    folder, text = run_folder(docs.sparkSession, "language_model"), docs.select("text")
     size = text.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(1, (size // TEXT_PER_FILE).bit_length())
-    names = [f"w{i}" for i in range(order)]
+
+    def dealt(kind: str, level: int, keys: np.ndarray, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """A row for each range of ``keys``, which are in order, with the columns' part of it."""
+        shards = _shard(keys, bits)
+        bounds = np.concatenate([[0], np.flatnonzero(np.diff(shards)) + 1, [len(keys)]])
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            yield pa.RecordBatch.from_pylist([{
+                "kind": kind, "level": level, "shard": int(shards[start]), "size": end - start, "data": _packed([c[start:end] for c in columns]),
+            }], _PART)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, counts in _gathered(batches, TOKENS):
             words = [words_before(hashes, counts, k) for k in range(order - 1, 0, -1)] + [hashes]
-            keys = _joined(words)
-            ranked = np.argsort(keys)
-            first = np.flatnonzero(np.diff(keys[ranked], prepend=~keys[ranked[:1]]))
-            times = np.diff(first, append=len(keys))
-            for k in range(0, len(first), 1 << 16):
-                part = ranked[first[k : k + (1 << 16)]]
-                yield pa.RecordBatch.from_arrays([pa.array(w[part]) for w in words] + [pa.array(times[k : k + (1 << 16)])], [*names, "raw"])
-
-    def shard(key: Column) -> Column:
-        return F.shiftrightunsigned(key, 64 - bits).cast("int").alias("shard")
-
-    def store(rows: DataFrame, kind: str, level: int) -> DataFrame:
-        """Write ``shard, key`` and values, sorted by key, to a file per shard; returns the files."""
-
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = [batch for batch in batches if batch.num_rows]
-            if not held:
-                return
-            shards, keys, *values = [np.concatenate([batch.column(i).to_numpy() for batch in held]) for i in range(held[0].num_columns)]
-            for number in np.unique(shards).tolist():
-                own = np.flatnonzero(shards == number)
-                own = own[np.argsort(keys[own])]
-                counts = values[0][own]
-                path = f"{folder}/{kind}_{level}_{number}_{uuid.uuid4().hex}"
-                _write(path, [keys[own], *[v[own].astype(t) for v, t in zip(values, _VALUES[kind])]])
+            keys, first, (times,) = _summed(_joined(words), [np.ones(len(hashes), np.int64)])
+            yield from dealt("grams", order, keys, [*[w[first] for w in words], times, times])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up the parts of each range, write its file, and deal out what shorter n-grams need to know."""
+        for groups in sorted_groups(batches, ["kind", "shard"]):
+            bounds = group_bounds(groups, ["kind", "shard"])
+            for start, end in zip(bounds[:-1], bounds[1:]):
+                rows = groups.slice(start, end - start)
+                kind, level, shard = (rows.column(name)[0].as_py() for name in ("kind", "level", "shard"))
+                columns = list(np.concatenate([_unpacked(d.as_buffer(), n.as_py()) for d, n in zip(rows.column("data"), rows.column("size"))], axis=1))
+                width = level if kind == "grams" else 1
+                keys, first, values = _summed(_joined(columns[:width]), columns[width:])
+                path = f"{folder}/{kind}_{level}_{shard}_{uuid.uuid4().hex}"  # of this attempt alone
+                _write(path, keys, values[:1] if kind == "grams" and level > 1 else values)
                 yield pa.RecordBatch.from_pylist([{
-                    "kind": kind, "level": level, "shard": number, "path": path, "entries": len(own),
-                    "counts": [int((counts == k).sum()) for k in (1, 2, 3, 4)], "adjusted": float(counts.sum()), "raw": float(values[-1][own].sum()),
-                }], _FILE_SCHEMA)
-
-        return rows.mapInArrow(write, _FILE)
-
-    counted = text.mapInArrow(count, ", ".join(f"{n} long" for n in [*names, "raw"])).withColumn("shard", shard(_key(names)))
-    # the shuffle by shard serves the sums too; tasks have combined their own n-grams before it
-    counted = counted.repartition("shard").groupBy("shard", *names).agg(F.sum("raw").alias("raw")).withColumn("adjusted", F.col("raw"))
-    stored = []
+                    "kind": "words" if (kind, level) == ("grams", 1) else kind, "level": level, "shard": shard, "size": len(keys), "path": path,
+                    "counts": [int((values[0] == k).sum()) for k in (1, 2, 3, 4)], "adjusted": int(values[0].sum()), "raw": int(values[1].sum()),
+                }], _PART)
+                if kind == "grams" and level > 1:
+                    words, (adjusted, raw) = [c[first] for c in columns[:level]], values
+                    before, _, sums = _summed(_joined(words[:-1]), [adjusted, *[(adjusted == 1) * 1, (adjusted == 2) * 1, (adjusted > 2) * 1]])
+                    yield from dealt("contexts", level, before, [before, *sums])
+                    # a shorter n-gram counts once for each word that comes before it
+                    after, first, sums = _summed(_joined(words[1:]), [np.ones(len(raw), np.int64), raw])
+                    yield from dealt("grams", level - 1, after, [*[w[first] for w in words[1:]], *sums])
+
+    parts, files = text.mapInArrow(count, _PART_SQL), []
     for level in range(order, 0, -1):
-        own = names[order - level :]
-        if level == 1:
-            stored.append(store(counted.select("shard", F.col(own[0]).alias("key"), F.col("adjusted").cast("double").alias("v0"), F.col("raw").cast("double").alias("v1")), "words", 1))
-            break
-        stored.append(store(counted.select("shard", _key(own).alias("key"), F.col("adjusted").cast("double").alias("v0")), "grams", level))
-        followers = [F.count_if(F.col("adjusted") == 1), F.count_if(F.col("adjusted") == 2), F.count_if(F.col("adjusted") > 2)]
-        contexts = counted.groupBy(*own[:-1]).agg(F.sum("adjusted").cast("double").alias("v0"), *[f.cast("double").alias(f"v{i}") for i, f in enumerate(followers, 1)])
-        contexts = contexts.select(shard(_key(own[:-1])), _key(own[:-1]).alias("key"), "v0", "v1", "v2", "v3")
-        stored.append(store(contexts.repartition("shard"), "contexts", level))
-        # a shorter n-gram counts once for each word that comes before it
-        counted = counted.groupBy(*own[1:]).agg(F.count("*").alias("adjusted"), F.sum("raw").alias("raw"))
-        counted = counted.withColumn("shard", shard(_key(own[1:]))).repartition("shard")
-
-    files = materialize(reduce(DataFrame.union, stored), f"{folder}/files").collect()
+        near = parts.where("path is null").repartition("kind", "shard").sortWithinPartitions("kind", "shard")
+        parts = materialize(near.mapInArrow(merge, _PART_SQL), f"{folder}/level_{level}")
+        files += parts.where("path is not null").drop("data").collect()
     model, counts = LanguageModel(order, bits), {level: np.zeros(4, np.int64) for level in range(1, order + 1)}
     for f in files:
-        model.files.setdefault((f.kind, f.level), {})[f.shard] = (f.path, f.entries)
+        model.files.setdefault((f.kind, f.level), {})[f.shard] = f.path
         if f.kind != "contexts":
             counts[f.level] += f.counts
         if f.kind == "words":
-            model.train_tokens += int(f.raw)
-            model.vocabulary += f.entries
+            model.train_tokens += f.raw
+            model.vocabulary += f["size"]
             model.adjusted += f.adjusted
     model.discounts = {level: discounts_for(found) for level, found in counts.items()}
     model.counts = counts[1]
     return model
 
 
-_FILE_SCHEMA = pa.schema([
-    ("kind", pa.string()), ("level", pa.int32()), ("shard", pa.int32()), ("path", pa.string()), ("entries", pa.int64()),
-    ("counts", pa.list_(pa.int64())), ("adjusted", pa.float64()), ("raw", pa.float64()),
-])
-
-
-def _write(path: str, arrays: list[np.ndarray]) -> None:
-    target, place = _file_system(path)
-    if target is None:
-        os.makedirs(os.path.dirname(place), exist_ok=True)
-    with open(place, "wb") if target is None else target.open_output_stream(place) as file:
-        for array in arrays:
-            file.write(array.tobytes())
-
-
 def score_texts(docs: DataFrame, model: LanguageModel, keep: list[str | Column]) -> DataFrame:
     """``keep`` columns of every row with the model's view of its ``text`` (null: empty).
 
