@@ -4,9 +4,13 @@ Texts are cut into lines of one word each, so a passage may begin and end anywhe
 A document is known by the hashes of some of its windows of ``words`` words: those
 at the start of a sentence, and by winnowing the smallest of each ``words`` windows
 in a row.  So texts share a mark if they share that many words from the start of a
-sentence, or twice as many anywhere.  Marks join with their first occurrence in the
-corpus, which holds the same words; from there the match is followed word by word
-in both directions, and the later run is deleted.
+sentence, or twice as many anywhere.  Marks join with an earlier occurrence, which
+holds the same words; from there the match is followed word by word in both
+directions, and the later run is deleted.
+
+The earlier occurrence is the first in the texts that a task holds at once, and for
+that one the first in the corpus.  So a mark that many documents share reaches
+another task only a few times, and no document is the source of all its copies.
 """
 
 from __future__ import annotations
@@ -23,20 +27,23 @@ from stratoflow.llm.batches import text_slices
 from stratoflow.session import materialize, run_folder
 
 LEAST_WORDS = 25  # of a run that counts as repeated
-LINE_END = r"(?<=[ \n])"  # lines, of one word or none, keep the sign that ends them
+LINE_END = r"(?<=[ \n])(?=[^ \n])"  # lines keep the blanks behind their word; those before the first word are one more
+TEXT_AT_ONCE = 12_000_000  # bytes
+FILTER_BITS = 1 << 28  # at most, of the filter that tells which documents have matches
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def lines_of(text: str) -> list[str]:
-    """The lines that ``LINE_END`` cuts, without the line break or space at their end."""
-    return text.replace("\n", " ").split(" ")
-
+def hashed_lines(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all texts' words, how many words each text has, and which words begin a sentence or follow a line break."""
+    from xxhash import xxh3_64_intdigest
 
-def sentence_starts(text: str) -> np.ndarray:
-    """Which of ``lines_of(text)`` begin a sentence or follow a line break."""
-    sentences = text.replace(". ", ".\n").replace("! ", "!\n").replace("? ", "?\n").split("\n")
-    sizes = np.fromiter(map(str.count, sentences, repeat(" ")), np.int64, len(sentences)) + 1
-    return np.cumsum(sizes) - sizes
+    whole = "\n".join(texts)
+    sentences = whole.replace(". ", ".\n").replace("! ", "!\n").replace("? ", "?\n").split("\n")
+    places = np.cumsum(np.fromiter(map(str.count, sentences, repeat(" ")), np.int64, len(sentences)) + 1)
+    found = np.fromiter(map(xxh3_64_intdigest, whole.replace("\n", " ").split(" ")), np.uint64, places[-1])
+    filled = np.concatenate([[0], np.cumsum(found != xxh3_64_intdigest(""))])
+    ends = np.cumsum(np.fromiter((text.count(" ") + text.count("\n") + 1 for text in texts), np.int64, len(texts)))
+    return found[np.diff(filled) > 0], np.diff(filled[ends], prepend=0), np.unique(filled[np.concatenate([[0], places[:-1]])])
 
 
 def select_minima(hashes: np.ndarray, words: np.ndarray, least: int) -> np.ndarray:
@@ -92,13 +99,22 @@ def select_marks(words: np.ndarray, owner: np.ndarray, starts: np.ndarray, least
     return at, hashes[at], refrain
 
 
-def equal_runs(own: np.ndarray, words: np.ndarray, start: int, other: np.ndarray, least: int) -> list[tuple[int, int]]:
-    """Runs in which ``own`` lines, the first of which is line ``start``, equal ``other`` ones and hold ``least`` words."""
+def first_places(marks: np.ndarray) -> np.ndarray:
+    """For each mark the index of the first one equal to it."""
+    order = np.argsort(marks, kind="stable")
+    ranked = marks[order]
+    new = np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(marks)]
+    found = np.empty(len(marks), np.int64)
+    found[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(marks)), 0))]
+    return found
+
+
+def equal_runs(own: np.ndarray, start: int, other: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Runs of at least ``least`` words in which ``own``, the first of which is word ``start``, equal ``other`` ones."""
     equal = np.zeros(len(own) + 2, bool)
     equal[1:-1] = own == other
     edges = np.flatnonzero(equal[1:] != equal[:-1])
-    total = np.concatenate([[0], np.cumsum(words)])
-    return [(start + int(a), start + int(b)) for a, b in zip(edges[::2], edges[1::2]) if total[b] - total[a] >= least]
+    return [(start + int(a), start + int(b)) for a, b in zip(edges[::2], edges[1::2]) if b - a >= least]
 
 
 def united(runs: set[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -112,60 +128,94 @@ def united(runs: set[tuple[int, int]]) -> list[tuple[int, int]]:
     return found
 
 
-def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """``doc_key, runs``: for each document with later copies of passages, where these lie in its lines.
+_MARKS = "doc_id long, doc_key long, mark long, low int, high int, from_key long, from_at int"
+
+
+def matches_of(texts: DataFrame, least: int, refrains: bool) -> DataFrame:
+    """``doc_key, from_key, shift, low, high``: marks that two documents share, between the outermost ones."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text", TEXT_AT_ONCE):
+            if not batch.num_rows:
+                continue
+            batch = batch.sort_by([("doc_id", "ascending"), ("doc_key", "ascending")])  # nulls come last
+            own, sizes, starts = hashed_lines(batch.column("text").to_pylist())
+            at, marks, refrain = select_marks(own, np.repeat(np.arange(len(sizes)), sizes), starts, least)
+            owner = np.searchsorted(np.cumsum(sizes), at, "right")
+            at -= (np.cumsum(sizes) - sizes)[owner]
+            first = first_places(marks)
+            keys = batch.column("doc_key").to_numpy()
+            new = np.flatnonzero(first == np.arange(len(first)))
+            count = len(new)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").take(pa.array(owner[new])), pa.array(keys[owner[new]]), pa.array(marks[new]), pa.array(at[new].astype(np.int32)),
+                pa.array(at[new].astype(np.int32)), pa.nulls(count, pa.int64()), pa.nulls(count, pa.int32()),
+            ], names)
+            # the others match what these texts hold already
+            later = np.flatnonzero((first != np.arange(len(first))) & ((keys[owner] != keys[owner[first]]) | ((at > at[first]) & (refrains | ~refrain))))
+            source, shift = owner[first[later]], at[later] - at[first[later]]
+            order = np.lexsort([at[later], shift, source, owner[later]])
+            later, source, shift = later[order], source[order], shift[order]
+            same = [owner[later], source, shift]
+            edge = np.flatnonzero(np.concatenate([[True], np.any([x[1:] != x[:-1] for x in same], axis=0)])[: len(later)])
+            low, high = at[later[edge]], at[later[np.append(edge[1:], len(later)) - 1]] if len(edge) else at[:0]
+            own_keys = keys[owner[later[edge]]]
+            yield pa.RecordBatch.from_arrays([
+                pa.nulls(len(edge), pa.int64()), pa.array(own_keys), pa.array(own_keys ^ (low << 32)), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)),
+                pa.array(keys[source[edge]]), pa.array((low - shift[edge]).astype(np.int32)),
+            ], names)
+
+    names = [column.split()[0] for column in _MARKS.split(", ")]
+    marks = texts.mapInArrow(mark, _MARKS)
+    # one shuffle finds the first place of each mark and tells it to all others; rows that know their source pass through
+    in_order = Window.partitionBy("mark", F.isnull("from_key")).orderBy(F.asc_nulls_last("doc_id"), "doc_key", "low")
+    marks = marks.select(
+        "doc_key", "low", "high", F.coalesce("from_key", F.first("doc_key").over(in_order)).alias("from_key"),
+        F.coalesce("from_at", F.first("low").over(in_order)).alias("from_at"),
+    )
+    other = marks.where("doc_key <> from_key or low > from_at")
+    return other.groupBy("doc_key", "from_key", (F.col("low") - F.col("from_at")).alias("shift")).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """Bits that are set for all of ``key``, and for few other numbers while there are fewer than ``FILTER_BITS`` / 16 keys."""
+    bits = min(FILTER_BITS, 1 << max(12, (16 * keys.count()).bit_length()))
+    places = keys.select(F.pmod("key", F.lit(bits)).alias("place"))
+    words = places.groupBy(F.shiftright("place", 5).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 31 as int)))").alias("bits"))
+    found = words.toArrow()
+    filled = np.zeros(bits // 32, np.uint32)
+    filled[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return filled
+
+
+def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS, refrains: bool = False) -> DataFrame:
+    """``doc_key, runs``: for each document with copies of earlier passages, where these lie in its words.
 
     ``doc_key`` is the hash of ``doc_id`` and ``text``, so rows that agree in both
     are one document.  Earlier means a smaller ``doc_id``; documents without an
     id come last.  Runs of one document may overlap.
     """
-    def hashed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all texts' lines, 0 for blank ones, and where each text begins, with the end of the last."""
-        from xxhash import xxh3_64_intdigest
-
-        bounds = np.cumsum([0, *(text.count(" ") + text.count("\n") + 1 for text in texts)])
-        own = np.fromiter(map(xxh3_64_intdigest, lines_of("\n".join(texts))), np.uint64, bounds[-1])
-        own[own == xxh3_64_intdigest("")] = 0
-        return own, bounds
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            texts = batch.column("text").to_pylist()
-            own, bounds = hashed(texts)
-            filled = np.flatnonzero(own)
-            owner = np.repeat(np.arange(len(texts)), np.diff(bounds))[filled]
-            starts = np.unique(np.searchsorted(filled, sentence_starts("\n".join(texts))))
-            at, marks, refrain = select_marks(own[filled], owner, starts, least)
-            of = pa.array(owner[at])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(of), batch.column("doc_key").take(of), pa.array(marks), pa.array((filled[at] - bounds[owner[at]]).astype(np.int32)), pa.array(refrain)],
-                ["doc_id", "doc_key", "mark", "at", "refrain"],
-            )
+    folder = run_folder(docs.sparkSession, "repeated_runs")
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
+    matches = materialize(matches_of(texts, least, refrains), f"{folder}/matches")
+    known = key_filter(matches.select(F.explode(F.array("doc_key", "from_key")).alias("key")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            own, bounds = hashed(batch.column("text").to_pylist())
-            half = np.where(own == 0, 0, np.maximum(own.astype(np.uint32), 1)).astype(np.uint32)  # will do to follow a match
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_key"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(half.view(np.int32)))], ["doc_key", "hashes"]
-            )
-
-    # hashing the texts twice takes less than keeping all hashes and marks on disk
-    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
-    marks = texts.mapInArrow(mark, "doc_id long, doc_key long, mark long, at int, refrain boolean")
-    # one shuffle finds the first place of each mark and tells it to all others
-    in_order = Window.partitionBy("mark").orderBy(F.asc_nulls_last("doc_id"), "doc_key", "at")
-    marks = marks.select("*", F.first("doc_key").over(in_order).alias("from_key"), F.first("at").over(in_order).alias("from_at"))
-    # a phrase said over and over within one sentence is no copy of itself
-    later_ones = marks.where("doc_key <> from_key or (at > from_at and not refrain)")
-    matches = later_ones.groupBy("doc_key", "from_key", (F.col("at") - F.col("from_at")).alias("shift")).agg(F.min("at").alias("low"), F.max("at").alias("high"))
-    # the same columns for both documents of a match, so that Spark shuffles them once
+        for batch in batches:
+            place = batch.column("doc_key").to_numpy() % (32 * len(known))
+            batch = batch.take(pa.array(np.flatnonzero(known[place >> 5] >> (place & 31).astype(np.uint32) & 1)))
+            for part in text_slices([batch], "text"):
+                own, sizes, _ = hashed_lines(part.column("text").to_pylist())
+                offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+                hashes = pa.array(own.astype(np.uint32).view(np.int32))  # half of a hash will do to follow a match
+                yield pa.RecordBatch.from_arrays([part.column("doc_key"), pa.ListArray.from_arrays(offsets, hashes)], ["doc_key", "hashes"])
+
+    # only documents with matches are hashed again and sent; the same columns for both of a match, so that Spark shuffles them once
     whole = texts.select("doc_key", "text").mapInArrow(cut, "doc_key long, hashes array<int>").dropDuplicates(["doc_key"])
     sources = whole.select(F.col("doc_key").alias("from_key"), F.col("hashes").alias("earlier"))
-    # beyond its outer marks a match goes on for less than 2 * least words, or else there are other marks; blank lines may lie between
-    around = 10 * least
+    around = 2 * least  # beyond its outer marks a match goes on for fewer words, or there are other marks
     start = F.greatest(F.col("shift"), F.col("low") - around, F.lit(0))
-    aligned = matches.join(sources, "from_key").select(
+    aligned = matches.join(sources.hint("merge"), "from_key").select(
         "doc_key", start.alias("start"), F.slice("earlier", start - F.col("shift") + 1, F.col("high") + around - start).alias("earlier")
     )
 
@@ -173,8 +223,9 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
         for batch in batches:
             keys, found = [], []
             for key, hashes, start, earlier in zip(*(batch.column(c) for c in ("doc_key", "hashes", "start", "earlier"))):
-                own = hashes.values.to_numpy()
-                runs = equal_runs(own, own != 0, start.as_py(), earlier.values.to_numpy()[: len(own)], least)
+                own, other = hashes.values.to_numpy(), earlier.values.to_numpy()
+                size = min(len(own), len(other))
+                runs = equal_runs(own[:size], start.as_py(), other[:size], least)
                 if runs and (not keys or keys[-1] != key.as_py()):
                     keys.append(key.as_py())
                     found.append(set())
@@ -185,21 +236,24 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
 
     run = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
     shared = F.slice("hashes", F.col("start") + 1, F.size("earlier")).alias("hashes")
-    runs = aligned.join(whole, "doc_key").select("doc_key", shared, "start", "earlier").mapInArrow(follow, "doc_key long, runs array<struct<first: int, end: int>>")
+    runs = aligned.join(whole.hint("merge"), "doc_key").select("doc_key", shared, "start", "earlier").mapInArrow(follow, "doc_key long, runs array<struct<first: int, end: int>>")
     runs = runs.groupBy("doc_key").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
-    return materialize(runs, run_folder(docs.sparkSession, "repeated_runs"))
+    return materialize(runs, f"{folder}/runs")
 
 
-def drop_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` without the lines of later copies; all rows and columns stay.
+def drop_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS, refrains: bool = False) -> DataFrame:
+    """``docs`` without the words of later copies; all rows and columns stay.
 
-    A text that repeats others throughout becomes empty.  Every line that goes
-    stays in the document that had it first.  Null texts stay null.
+    A text that repeats others throughout becomes empty.  Every word that goes
+    stays in the document that had it first, with the blanks behind it.  Null and
+    empty texts stay as they are, and a table without rows stays empty.  Of rows
+    that agree in ``doc_id`` and text all keep the same words.  A phrase said over
+    and over within one sentence stays, unless ``refrains`` go too.
     """
-    runs = repeated_runs(docs, least).select(F.col("doc_key").alias("run_key"), "runs")
+    runs = repeated_runs(docs, least, refrains).select(F.col("doc_key").alias("run_key"), "runs")
     marked = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    lines = F.split("row.text", LINE_END)
-    left = F.filter(lines, lambda line, i: ~F.exists("runs", lambda r: (r["first"] <= i) & (i < r["end"])))
+    before = F.col("row.text").rlike(r"^[ \n]").cast("int")  # blanks before the first word
+    left = F.filter(F.split("row.text", LINE_END), lambda line, i: ~F.exists("runs", lambda r: (r["first"] <= i - before) & (i - before < r["end"])))
     text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(left, ""))
     return marked.join(runs, F.col("row_key") == F.col("run_key"), "left").select(
         *[text.alias(c) if c.lower() == "text" else F.col(f"row.`{c}`") for c in docs.columns]

@@ -24,11 +24,15 @@ def test_minima_of_each_window():
 
 
 def test_both_ways_to_cut_agree(spark):
-    texts = ["", "a. b\n", "a. \nb", ". . x", "one! two? three.four\n\n\nfive. ", " . ", "é. ñ"]
+    texts = ["", "a. b\n", "a. \nb", ". . x", "one! two? three.four\n\n\nfive. ", " . ", "é. ñ", "  \n x"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", F.split("text", lines.LINE_END).alias("cut")).collect()
+    own, sizes, starts = lines.hashed_lines([r.text for r in rows])
+    assert sizes.tolist() == [len(r.text.split()) for r in rows] and len(own) == sum(sizes)
     for r in rows:
         assert "".join(r.cut) == r.text
-        assert [x[:-1] if k < len(r.cut) - 1 else x for k, x in enumerate(r.cut)] == lines.lines_of(r.text)
+        assert [x.strip() for x in r.cut if x.strip()] == r.text.split()
+        assert all(x.strip() for x in r.cut[1:])
+    assert lines.hashed_lines(["a b. c", "d\ne f"])[2].tolist() == [0, 2, 3, 4]
 
 
 def test_repeats_go_and_the_rest_stays(spark):
@@ -58,8 +62,8 @@ def test_repeats_go_and_the_rest_stays(spark):
     assert texts[35] == "" and texts[None] == "" and texts[36] == "\n".join([""]) and texts[50] is None
     assert all(texts[i] == docs[i] for i in (*range(7), 8, 9, *range(30, 35), *range(37, 40)))
     assert texts[51] == "" and texts[52] == "no stop " * 4000
-    left = {line for t in texts.values() for line in lines.lines_of(t or "")}
-    assert {line for t in docs.values() for line in lines.lines_of(t)} <= left | {""}
+    left = {line for t in texts.values() for line in (t or "").split()}
+    assert {line for t in docs.values() for line in t.split()} <= left | {""}
     assert lines.drop_repeated_lines(table.limit(0)).count() == 0
 
 
@@ -84,3 +88,35 @@ def test_passages_whose_lines_stand_apart_in_an_earlier_text(spark):
     texts = [apart, "\n".join(passage), "\n".join([words(draw, 9), *passage])]
     found = dict(lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
     assert found == {0: texts[0], 1: texts[1], 2: texts[2].split("\n")[0] + "\n"}
+
+
+@pytest.mark.parametrize("at_once", [2_000, lines.TEXT_AT_ONCE])
+def test_no_long_passage_is_left_twice(spark, monkeypatch, at_once):
+    monkeypatch.setattr(lines, "TEXT_AT_ONCE", at_once)
+    draw = random.Random(at_once)
+    stock = [words(draw, draw.randrange(50, 120)).split() for _ in range(12)]
+    texts = []
+    for i in range(150):  # parts of passages amid own words, with blanks of any width
+        parts = [words(draw, draw.randrange(0, 30)).split()]
+        for passage in draw.sample(stock, draw.randrange(0, 4)):
+            start = draw.randrange(0, len(passage) - 49)
+            parts += [passage[start : draw.randrange(start + 50, len(passage) + 1)], words(draw, draw.randrange(1, 30)).split()]
+        text = "".join(w + draw.choice([" ", ". ", "\n", " " * 16]) for part in parts for w in part)
+        texts.append(draw.choice(["", " ", "\n"]) + text)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    found = dict(lines.drop_repeated_lines(table).collect())
+    seen = set()
+    for i, text in enumerate(texts):
+        own = text.split()
+        kept = found[i].split()
+        windows = {tuple(own[k : k + 50]) for k in range(len(own) - 49)}
+        assert not any(tuple(kept[k : k + 50]) in seen for k in range(len(kept) - 49))
+        seen |= windows
+    left = {w for text in found.values() for w in text.split()}
+    assert all(set(text.split()) <= left for text in texts)  # no word is gone from the corpus
+
+
+def test_refrains_go_on_request(spark):
+    table = spark.createDataFrame([(1, "no stop " * 400), (2, "fine")], "doc_id long, text string")
+    assert dict(lines.drop_repeated_lines(table).collect())[1] == "no stop " * 400
+    assert len(dict(lines.drop_repeated_lines(table, refrains=True).collect())[1].split()) <= 50
