@@ -252,7 +252,7 @@ def drop_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS, refrains: boo
     """
     runs = repeated_runs(docs, least, refrains).select(F.col("doc_key").alias("run_key"), "runs")
     marked = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    before = F.col("row.text").rlike(r"^[ \n]").cast("int")  # blanks before the first word
+    before = F.substring("row.text", 1, 1).isin(" ", "\n").cast("int")  # blanks before the first word
     left = F.filter(F.split("row.text", LINE_END), lambda line, i: ~F.exists("runs", lambda r: (r["first"] <= i - before) & (i - before < r["end"])))
     text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(left, ""))
     return marked.join(runs, F.col("row_key") == F.col("run_key"), "left").select(
