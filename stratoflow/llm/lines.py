@@ -117,8 +117,8 @@ def equal_runs(own: np.ndarray, start: int, other: np.ndarray, least: int) -> li
     return [(start + int(a), start + int(b)) for a, b in zip(edges[::2], edges[1::2]) if b - a >= least]
 
 
-def united(runs: set[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The same places in as few runs as hold them."""
+def united(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same places in as few runs as hold them, in order."""
     found: list[tuple[int, int]] = []
     for first, end in sorted(runs):
         if found and first <= found[-1][1]:
@@ -139,10 +139,14 @@ def matches_of(texts: DataFrame, least: int, refrains: bool) -> DataFrame:
             if not batch.num_rows:
                 continue
             batch = batch.sort_by([("doc_id", "ascending"), ("doc_key", "ascending")])  # nulls come last
-            own, sizes, starts = hashed_lines(batch.column("text").to_pylist())
-            at, marks, refrain = select_marks(own, np.repeat(np.arange(len(sizes)), sizes), starts, least)
-            owner = np.searchsorted(np.cumsum(sizes), at, "right")
-            at -= (np.cumsum(sizes) - sizes)[owner]
+            found, before = [], 0
+            for part in text_slices([batch], "text"):
+                own, sizes, starts = hashed_lines(part.column("text").to_pylist())
+                at, marks, refrain = select_marks(own, np.repeat(np.arange(len(sizes)), sizes), starts, least)
+                owner = np.searchsorted(np.cumsum(sizes), at, "right")
+                found.append((owner + before, at - (np.cumsum(sizes) - sizes)[owner], marks, refrain))
+                before += len(sizes)
+            owner, at, marks, refrain = map(np.concatenate, zip(*found))
             first = first_places(marks)
             keys = batch.column("doc_key").to_numpy()
             new = np.flatnonzero(first == np.arange(len(first)))
@@ -189,11 +193,11 @@ def key_filter(keys: DataFrame) -> np.ndarray:
 
 
 def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS, refrains: bool = False) -> DataFrame:
-    """``doc_key, runs``: for each document with copies of earlier passages, where these lie in its words.
+    """``doc_key, runs``: for each document with copies of earlier passages, where these lie in its words, in order.
 
     ``doc_key`` is the hash of ``doc_id`` and ``text``, so rows that agree in both
     are one document.  Earlier means a smaller ``doc_id``; documents without an
-    id come last.  Runs of one document may overlap.
+    id come last.
     """
     folder = run_folder(docs.sparkSession, "repeated_runs")
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
@@ -226,19 +230,20 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS, refrains: bool = Fa
                 own, other = hashes.values.to_numpy(), earlier.values.to_numpy()
                 size = min(len(own), len(other))
                 runs = equal_runs(own[:size], start.as_py(), other[:size], least)
-                if runs and (not keys or keys[-1] != key.as_py()):
-                    keys.append(key.as_py())
-                    found.append(set())
-                if runs:  # the rows of a document mostly follow each other
-                    found[-1].update(runs)
-            lists = [[{"first": a, "end": b} for a, b in united(runs)] for runs in found]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lists, run)], ["doc_key", "runs"])
-
-    run = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
+                keys += [key.as_py()] * len(runs)
+                found += runs
+            firsts, ends = np.array(found, np.int32).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(firsts), pa.array(ends)], ["doc_key", "first", "end"])
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [[{"first": a, "end": b} for a, b in united([(r["first"], r["end"]) for r in runs])] for runs in batch.column("runs").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_key"), pa.array(lists, batch.schema.field("runs").type)], ["doc_key", "runs"])
+
     shared = F.slice("hashes", F.col("start") + 1, F.size("earlier")).alias("hashes")
-    runs = aligned.join(whole.hint("merge"), "doc_key").select("doc_key", shared, "start", "earlier").mapInArrow(follow, "doc_key long, runs array<struct<first: int, end: int>>")
-    runs = runs.groupBy("doc_key").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
-    return materialize(runs, f"{folder}/runs")
+    runs = aligned.join(whole.hint("merge"), "doc_key").select("doc_key", shared, "start", "earlier").mapInArrow(follow, "doc_key long, first int, end int")
+    runs = runs.groupBy("doc_key").agg(F.collect_set(F.struct("first", "end")).alias("runs"))
+    return materialize(runs.mapInArrow(unite, "doc_key long, runs array<struct<first: int, end: int>>"), f"{folder}/runs")
 
 
 def drop_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS, refrains: bool = False) -> DataFrame:
@@ -253,8 +258,17 @@ def drop_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS, refrains: boo
     runs = repeated_runs(docs, least, refrains).select(F.col("doc_key").alias("run_key"), "runs")
     marked = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
     before = F.substring("row.text", 1, 1).isin(" ", "\n").cast("int")  # blanks before the first word
-    left = F.filter(F.split("row.text", LINE_END), lambda line, i: ~F.exists("runs", lambda r: (r["first"] <= i - before) & (i - before < r["end"])))
-    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(left, ""))
-    return marked.join(runs, F.col("row_key") == F.col("run_key"), "left").select(
+    # what stays lies between the runs, from the end of one to the start of the next
+    starts = F.concat(F.array(F.lit(0)), F.transform("runs", lambda r: r["end"] + before))
+    ends = F.concat(F.transform("runs", lambda r: r["first"] + before), F.array(F.lit(1 << 30)))
+    between = F.arrays_zip(starts.alias("start"), ends.alias("end"))
+
+    def left(words):
+        return F.array_join(F.transform(between, lambda p: F.array_join(F.slice(words, p["start"] + 1, p["end"] - p["start"]), "")), "")
+
+    # within transform the text is cut once, not once for each part that stays
+    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.transform(F.array(F.split("row.text", LINE_END)), left)[0])
+    marked = marked.join(runs, F.col("row_key") == F.col("run_key"), "left")
+    return marked.select(
         *[text.alias(c) if c.lower() == "text" else F.col(f"row.`{c}`") for c in docs.columns]
     )
