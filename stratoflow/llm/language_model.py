@@ -29,25 +29,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratoflow.llm.batches import group_bounds, sorted_groups, text_slices
+from stratoflow.llm.hashing import words_of
 from stratoflow.session import materialize, run_folder
 
 TOKENS = 2_000_000  # words that a task counts or scores at once
 TEXT_PER_FILE = 1 << 24  # bytes of training text for each file of a kind, about
-END, START = b"", b" "  # no word is equal to these
 _WORD = ~((1 << 16) - 1)  # the bits of a hash that tell a word
+START, END = 0x57A2_7000_0000_0000 & _WORD, 0x0E4D_0000_0000_0000 & _WORD  # stand for where texts begin and end
 
 
 def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all texts' words with an end after each text, and how many each text has."""
-    from xxhash import xxh3_64_intdigest
-
-    words, counts = [], []
-    for text in texts:
-        before = len(words)
-        words += (text or "").encode().lower().split()  # bytes: only A-Z change, only ASCII white space splits
-        words.append(END)
-        counts.append(len(words) - before)
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64) & _WORD, np.array(counts, np.int64)
+    found = words_of(texts, fold_case=True)
+    return np.insert(found.hashes.view(np.int64) & _WORD, np.cumsum(found.counts), END), found.counts + 1
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
@@ -68,11 +62,9 @@ def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa
 
 def words_before(hashes: np.ndarray, counts: np.ndarray, steps: int) -> np.ndarray:
     """For each word the hash of that ``steps`` before it, or of the start of its text."""
-    from xxhash import xxh3_64_intdigest
-
     starts = np.repeat(np.cumsum(counts) - counts, counts)
     place = np.arange(len(hashes)) - steps
-    return np.where(place >= starts, hashes[np.maximum(place, 0)], np.uint64(xxh3_64_intdigest(START)).view(np.int64) & _WORD)
+    return np.where(place >= starts, hashes[np.maximum(place, 0)], START)
 
 
 def _joined(words: list[np.ndarray]) -> np.ndarray:

@@ -16,7 +16,6 @@ another task only a few times, and no document is the source of all its copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratoflow.llm.batches import text_slices
+from stratoflow.llm.hashing import words_of
 from stratoflow.session import materialize, run_folder
 
 LEAST_WORDS = 25  # of a run that counts as repeated
@@ -35,15 +35,11 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def hashed_lines(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all texts' words, how many words each text has, and which words begin a sentence or follow a line break."""
-    from xxhash import xxh3_64_intdigest
-
-    whole = "\n".join(texts)
-    sentences = whole.replace(". ", ".\n").replace("! ", "!\n").replace("? ", "?\n").split("\n")
-    places = np.cumsum(np.fromiter(map(str.count, sentences, repeat(" ")), np.int64, len(sentences)) + 1)
-    found = np.fromiter(map(xxh3_64_intdigest, whole.replace("\n", " ").split(" ")), np.uint64, places[-1])
-    filled = np.concatenate([[0], np.cumsum(found != xxh3_64_intdigest(""))])
-    ends = np.cumsum(np.fromiter((text.count(" ") + text.count("\n") + 1 for text in texts), np.int64, len(texts)))
-    return found[np.diff(filled) > 0], np.diff(filled[ends], prepend=0), np.unique(filled[np.concatenate([[0], places[:-1]])])
+    found = words_of(texts, blanks=b" \n")
+    breaks = np.concatenate([[0], np.cumsum(found.data == ord("\n"))])
+    stops = np.isin(found.data[found.ends - 1], np.frombuffer(b".!?", np.uint8))
+    new = stops[:-1] | (breaks[found.starts[1:]] > breaks[found.ends[:-1]])
+    return found.hashes, found.counts, np.flatnonzero(np.concatenate([[True], new])[: len(found.hashes)])
 
 
 def select_minima(hashes: np.ndarray, words: np.ndarray, least: int) -> np.ndarray:
