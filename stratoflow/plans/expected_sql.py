@@ -20,6 +20,8 @@ ORACLE = {
     "sensor_tumbling_extrema": sensors.TUMBLING_EXTREMA_SQL,
     "sensor_record_type_counts": sensors.RECORD_TYPE_COUNTS_SQL,
     "sensor_station_gaps": sensors.STATION_GAPS_SQL,
+    "sensor_live_results": sensors.LIVE_RESULTS_SQL,
+    "sensor_silence_alarms": sensors.SILENCE_ALARMS_SQL,
     "sensor_stream_dedup": sensors.STREAM_DEDUP_SQL,
     "latest_booking_cells": bookings.LATEST_CELLS_SQL,
 }

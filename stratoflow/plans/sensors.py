@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stratoflow.functions.sensor import (
     air_temperature,
@@ -29,6 +30,7 @@ from stratoflow.operators.gaps import gaps
 from stratoflow.operators.sequence import running_max_before
 from stratoflow.operators.windows import as_extrema, merge_values, window_summary, window_values
 from stratoflow.session import materialize, read_table, run_folder
+from stratoflow.streaming import live_windows, silence
 from stratoflow.streaming.sensor_stream import (
     direction_windows,
     land_lines,
@@ -299,28 +301,27 @@ def _run_stream(spark: SparkSession, data_dir: str, job: str, summarize: Callabl
     """Land the feed in arrival order and run the windowed stream, restarting ``stops`` times; returns its sink."""
     folder = run_folder(spark, job)
     source, sink, checkpoint = f"{folder}/feed", f"{folder}/sink", f"{folder}/checkpoint"
-    feed = lines(spark, data_dir)
-    parts = stops + 1
-    if parts == 1:
-        land_lines(feed, source)
-        start_window_stream(spark, source, sink, checkpoint, summarize).awaitTermination()
-    else:
-        # Split the feed by arrival time; each run sees one more part.
-        bounds = feed.select(
-            F.percentile_approx(F.unix_micros("received_at"), [i / parts for i in range(1, parts)], 10000)
-        ).first()[0]
-        edges = [None, *bounds, None]
-        for i in range(parts):
-            part = feed
-            if edges[i] is not None:
-                part = part.where(F.unix_micros("received_at") > edges[i])
-            if edges[i + 1] is not None:
-                part = part.where(F.unix_micros("received_at") <= edges[i + 1])
-            land_lines(part, source)
-            start_window_stream(spark, source, sink, checkpoint, summarize).awaitTermination()
+    _replay(lines(spark, data_dir), source, stops, lambda: start_window_stream(spark, source, sink, checkpoint, summarize))
     return sink
 
 
+def _replay(feed: DataFrame, source: str, stops: int, start: Callable[[], StreamingQuery]) -> None:
+    """Land the feed at ``source`` in parts by arrival time, and run the stream to its end after each part."""
+    parts = stops + 1
+    edges = [None, None]
+    if stops:
+        bounds = feed.select(F.percentile_approx(F.unix_micros("received_at"), [i / parts for i in range(1, parts)], 10000)).first()[0]
+        edges = [None, *(bounds or [0] * stops), None]
+    for after, until in zip(edges, edges[1:]):
+        part = feed
+        if after is not None:
+            part = part.where(F.unix_micros("received_at") > after)
+        if until is not None:
+            part = part.where(F.unix_micros("received_at") <= until)
+        land_lines(part, source)
+        start().awaitTermination()
+
+
 def _streamed(spark: SparkSession, data_dir: str, job: str, summarize: Callable[[DataFrame], DataFrame],
               keys: tuple[str, ...] = ("station",), stops: int = 0) -> DataFrame:
     """Window summaries of the whole feed, merged over the stream's micro-batches."""
@@ -337,6 +338,28 @@ def sensor_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _extrema(_streamed(spark, data_dir, "sensor_stream_restart", direction_windows, stops=1), ["station"])
 
 
+def sensor_live_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was published of each window when it ended, and what it holds after all late lines.
+
+    The stream stops and restarts twice on the way.
+    """
+    folder = run_folder(spark, "sensor_live_results")
+    source, table = f"{folder}/feed", live_windows.results_table(spark, f"{folder}/results")
+    _replay(lines(spark, data_dir), source, 2, lambda: live_windows.start_live_results(spark, source, table, f"{folder}/checkpoint"))
+    return live_windows.published_results(table, feed_ended=True)
+
+
+def sensor_silence_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silence of a station that lasted over a minute, with the time at which its alarm was cleared.
+
+    The stream stops and restarts twice on the way.
+    """
+    folder = run_folder(spark, "sensor_silence_alarms")
+    source, table = f"{folder}/feed", silence.alarm_table(spark, f"{folder}/alarms")
+    _replay(lines(spark, data_dir), source, 2, lambda: silence.start_alarms(spark, source, table, f"{folder}/checkpoint"))
+    return silence.alarms(table)
+
+
 # ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over a view named ``sensor_lines``, stating what the jobs
 # above return; the tests compare each job with its statement.
@@ -413,3 +436,22 @@ STREAM_DEDUP_SQL = """
 SELECT station, value, min(received_at) AS first_received, CAST(count(*) AS BIGINT) AS copies
 FROM sensor_lines GROUP BY station, value
 """
+
+LIVE_RESULTS_SQL = f"""
+WITH w AS (
+  SELECT station, received_at, reading, to_timestamp(s) AS window_start, to_timestamp(s + 10) AS window_end
+  FROM (SELECT station, received_at, reading, epoch, unnest([epoch - epoch % 5, epoch - epoch % 5 - 5]) AS s
+        FROM ({READINGS_SQL.replace('to_timestamp(epoch) AS event_time', 'epoch')})))
+SELECT station, window_start, window_end,
+       CAST(count(*) FILTER (received_at < window_end) AS BIGINT) AS first_readings,
+       min(reading) FILTER (received_at < window_end) AS first_min, max(reading) FILTER (received_at < window_end) AS first_max,
+       CAST(count(*) AS BIGINT) AS readings, min(reading) AS min_reading, max(reading) AS max_reading
+FROM w GROUP BY station, window_start, window_end
+"""
+
+SILENCE_ALARMS_SQL = """
+WITH l AS (
+  SELECT station, received_at, lead(received_at) OVER (PARTITION BY station ORDER BY received_at) AS next_at FROM sensor_lines)
+SELECT station, received_at AS silent_since, received_at + INTERVAL 60 SECOND AS raised_at, next_at AS cleared_at
+FROM l WHERE coalesce(next_at, (SELECT max(received_at) FROM sensor_lines)) > received_at + INTERVAL 60 SECOND
+"""
