@@ -10,9 +10,11 @@ a fresh folder under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from stratoflow.functions.timefmt import parse_mdy, whole_years_between, years_before
 from stratoflow.operators.latest import newest_per_key
@@ -189,15 +191,19 @@ class BookingStore:
         Rejected records go to the rejects output; existing versions are never
         overwritten, a second import simply adds the next version.
         """
-        version = next_version(self.cells())
-        parsed = parse_records(raw_records)
-        parsed.where(F.col("status") == "rejected").select(
+        version, parsed = next_version(self.cells()), parse_records(raw_records)
+        attempt = f"{self.root}/loads/{uuid.uuid4().hex}"  # an import that stopped leaves nothing in the way of the next
+        import_cells(parsed, version, f"{attempt}/sequence").write.parquet(f"{attempt}/cells")
+        rejects = parsed.where(F.col("status") == "rejected").select(
             "file_name", "record_no", "n_fields", "raw", F.lit(version).alias("version")
-        ).write.mode("append").parquet(self.rejects_path)
-        load_path = f"{self.root}/loads/version={version}"
-        new = import_cells(parsed, version, f"{self.root}/sequence/version={version}")
-        new.write.mode("errorifexists").parquet(load_path)
-        new = self.spark.read.parquet(load_path).select(*CELL_COLUMNS)
+        )
+        try:
+            written = self.spark.read.parquet(self.rejects_path).where(F.col("version") == version)
+            rejects = rejects.join(written, ["file_name", "record_no"], "left_anti")
+        except AnalysisException:
+            pass  # the first rejects of this store
+        rejects.write.mode("append").parquet(self.rejects_path)
+        new = self.spark.read.parquet(f"{attempt}/cells").select(*CELL_COLUMNS)
         append_cells(new, self.cells_path)
         return new
 

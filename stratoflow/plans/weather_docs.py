@@ -13,15 +13,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratoflow.operators.flatten import flatten_observations
 from stratoflow.plans.warehouse import REJECT_SCHEMA, WeatherWarehouse, new_rows_only, stamp
 from stratoflow.session import read_table, run_folder
 from stratoflow.sources.landing import as_lines, batch_writers, read_landing
+from stratoflow.sources.part_table import PART, PartTable
+from stratoflow.sources.schema_drift import undeclared_members
 from stratoflow.sources.weather_docs import (
+    OBSERVATION_SCHEMA,
     parse_documents,
     rejected_documents,
     stage,
+    trimmed_body,
     valid_documents,
 )
 
@@ -206,7 +211,11 @@ def history_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one row per (country, city, last_updated): the most recently loaded one."""
+    """Keep one row per (country, city, last_updated): the most recently loaded one.
+
+    All countries' parts of the history are replaced in one step, so that readers
+    see the history as it was or as it is now.
+    """
     from stratoflow.operators.latest import newest_per_key
 
     hist = read_table(spark, data_dir, "weather_history").where(
@@ -219,13 +228,14 @@ def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         hist, ["country", "_name", "_updated"], ["snapshot_time"],
         ["location", "current", "snapshot_time"],
     ).select("location", "current", "snapshot_time", "country")
-    out = run_folder(spark, "history_compaction") + "/history"
-    (
-        compact.hint("rebalance", "country")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("country")
-        .parquet(out)
-    )
-    return flatten_observations(spark.read.parquet(out))
+    table = PartTable(spark, run_folder(spark, "history_compaction"), OBSERVATION_SCHEMA)
+    table.replace(0, read_table(spark, data_dir, "weather_history").withColumn(PART, F.coalesce("country", F.lit(""))), [])
+    table.replace(1, compact.withColumn(PART, F.col("country")), table.parts())
+    return flatten_observations(table.read())
+
 
+def weather_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of the landed documents that the declared schema lacks or declares otherwise."""
+    docs = documents(spark, data_dir).select(trimmed_body("body").alias("body"), F.col("fetched_at").alias("seen"))
+    declared = T.StructType([f for f in OBSERVATION_SCHEMA.fields if f.name in ("location", "current")])
+    return undeclared_members(docs, declared).withColumnRenamed("first_seen", "first_fetched")

@@ -236,12 +236,12 @@ def weather_observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct city names per country (HyperLogLog++ sketch)."""
+    """Estimated number of distinct city names per country, from sketches that are exact for small numbers."""
     df = history(spark, data_dir).where(
         F.col("country").isNotNull() & F.col("location.name").isNotNull()
     )
     return df.groupBy("country").agg(
-        F.approx_count_distinct(F.col("location.name"), rsd=0.01).cast("double").alias("cities")
+        F.hll_sketch_estimate(F.hll_sketch_agg("location.name", 14)).cast("double").alias("cities")
     )
 
 

@@ -118,6 +118,11 @@ def _restore(parsed: Column, declared: T.StructType) -> Column:
     return F.when(parsed.isNotNull(), F.struct(*parts))
 
 
+def trimmed_body(body: str) -> Column:
+    """A body without the white space around it."""
+    return F.regexp_replace(body, rf"^{_BLANK}+|{_BLANK}+\z", "")
+
+
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``location``, ``current`` and ``reject_reason`` to a DataFrame of bodies.
 
@@ -125,7 +130,7 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     ``malformed`` (not exactly one JSON object), ``error_body`` (the object has
     an ``error`` member) or ``missing_key`` (no usable country or update time).
     """
-    text = F.regexp_replace(body, rf"^{_BLANK}+|{_BLANK}+\z", "")
+    text = trimmed_body(body)
     # Wrapped in brackets, a strict parse fails on trailing text or a second
     # value glued on, and a second value after a comma becomes element [1].
     strict = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))

@@ -130,3 +130,12 @@ def test_export_keeps_text_exactly(spark):
     write_delimited_history(rows, folder)
     back = {r.current.last_updated: r.location.name for r in read_delimited_history(spark, folder).collect()}
     assert back == {f"u{i}": t for i, t in enumerate(texts)}
+
+
+def test_loads_with_one_stamp_are_told_apart(spark):
+    wh = WeatherWarehouse(spark, run_folder(spark, "test_stamp")).setup()
+    wh.land(_docs(spark, [_doc(1, 10, "X", "u1", 1.0)]))
+    assert wh.load(AS_OF).count() == 1
+    wh.land(_docs(spark, [_doc(2, 11, "X", "u1", 2.0), _doc(3, 11, "X", "u2", 2.0)]))
+    assert [r.current.last_updated for r in wh.load(AS_OF).collect()] == ["u2"]
+    assert wh.history().count() == 2
