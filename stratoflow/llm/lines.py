@@ -177,15 +177,16 @@ def matches_of(texts: DataFrame, least: int, refrains: bool) -> DataFrame:
     return other.groupBy("doc_key", "from_key", (F.col("low") - F.col("from_at")).alias("shift")).agg(F.min("low").alias("low"), F.max("high").alias("high"))
 
 
-def key_filter(keys: DataFrame) -> np.ndarray:
-    """Bits that are set for all of ``key``, and for few other numbers while there are fewer than ``FILTER_BITS`` / 16 keys."""
+def key_filter(keys: DataFrame) -> tuple[DataFrame, int]:
+    """Bits that are set for all of ``key``, as ``word, bits``, and how many bits there are.
+
+    Few other numbers find their bit set while there are fewer than
+    ``FILTER_BITS`` / 16 keys.  The table has at most ``FILTER_BITS`` / 32 rows,
+    whatever the number of keys, so it may be sent to all workers.
+    """
     bits = min(FILTER_BITS, 1 << max(12, (16 * keys.count()).bit_length()))
     places = keys.select(F.pmod("key", F.lit(bits)).alias("place"))
-    words = places.groupBy(F.shiftright("place", 5).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 31 as int)))").alias("bits"))
-    found = words.toArrow()
-    filled = np.zeros(bits // 32, np.uint32)
-    filled[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return filled
+    return places.groupBy(F.shiftright("place", 5).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 31 as int)))").alias("bits")), bits
 
 
 def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS, refrains: bool = False) -> DataFrame:
@@ -198,7 +199,9 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS, refrains: bool = Fa
     folder = run_folder(docs.sparkSession, "repeated_runs")
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
     matches = materialize(matches_of(texts, least, refrains), f"{folder}/matches")
-    known = key_filter(matches.select(F.explode(F.array("doc_key", "from_key")).alias("key")))
+    words, bits = key_filter(matches.select(F.explode(F.array("doc_key", "from_key")).alias("key")))
+    words, known = words.toArrow(), np.zeros(bits // 32, np.uint32)
+    known[words["word"].to_numpy()] = words["bits"].to_numpy()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,6 +256,13 @@ def drop_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS, refrains: boo
     """
     runs = repeated_runs(docs, least, refrains).select(F.col("doc_key").alias("run_key"), "runs")
     marked = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    # only texts that may have such runs are sent to meet them
+    words, bits = key_filter(runs.select(F.col("run_key").alias("key")))
+    marked = marked.withColumn("place", F.pmod("row_key", F.lit(bits)))
+    marked = marked.join(F.broadcast(words), F.shiftright("place", 5) == F.col("word"), "left")
+    marked = marked.select("row", "row_key", F.expr("coalesce(shiftright(bits, cast(place & 31 as int)) & 1 = 1, false)").alias("known"))
+    met = marked.where("known").join(runs.hint("merge"), F.col("row_key") == F.col("run_key"), "left").select("row", "runs")
+    marked = met.union(marked.where("not known").select("row", F.lit(None).alias("runs")))
     before = F.substring("row.text", 1, 1).isin(" ", "\n").cast("int")  # blanks before the first word
     # what stays lies between the runs, from the end of one to the start of the next
     starts = F.concat(F.array(F.lit(0)), F.transform("runs", lambda r: r["end"] + before))
@@ -264,7 +274,6 @@ def drop_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS, refrains: boo
 
     # within transform the text is cut once, not once for each part that stays
     text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.transform(F.array(F.split("row.text", LINE_END)), left)[0])
-    marked = marked.join(runs, F.col("row_key") == F.col("run_key"), "left")
     return marked.select(
         *[text.alias(c) if c.lower() == "text" else F.col(f"row.`{c}`") for c in docs.columns]
     )
