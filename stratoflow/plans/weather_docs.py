@@ -188,6 +188,21 @@ def weather_ingest_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_observations(wh.load_in_batch_order())
 
 
+def weather_reject_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all documents, then those rejected only for lack of a country, taken from their place.
+
+    One row per recovered document; ``is_new`` where history had no observation
+    of that country and update time.
+    """
+    wh = new_warehouse(spark, data_dir, "weather_reject_recovery")
+    wh.land(documents(spark, data_dir))
+    wh.load(LOAD_AS_OF)
+    return wh.recover(read_table(spark, data_dir, "places"), LOAD_AS_OF).select(
+        "doc_id", "country", F.col("location.name").alias("name"), F.col("current.last_updated").alias("last_updated"),
+        F.col("current.temp_c").alias("temp_c"), "is_new",
+    )
+
+
 def weather_inferred_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read landed documents with a schema inferred from the data itself.
 

@@ -81,13 +81,16 @@ def land_documents(docs: DataFrame, landing: str, archive: str | None = None) ->
     )
 
 
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in a folder, in order; none if it doesn't exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
+
+
 def landed_batches(spark: SparkSession, landing: str) -> list[str]:
     """Names of the batch folders in the landing area, in order; no file is read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(landing)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(path):
-        return []
-    return sorted(f.getPath().getName() for f in files.listStatus(path) if f.getPath().getName().startswith("batch_id="))
+    return [name for name in folder_names(spark, landing) if name.startswith("batch_id=")]
 
 
 def archive_batches(spark: SparkSession, landing: str, archive: str, batches: list[str]) -> None:

@@ -123,6 +123,11 @@ def trimmed_body(body: str) -> Column:
     return F.regexp_replace(body, rf"^{_BLANK}+|{_BLANK}+\z", "")
 
 
+def not_blank(text: str) -> Column:
+    """Whether a text holds more than white space."""
+    return F.coalesce(F.col(text).rlike(_NOT_BLANK), F.lit(False))
+
+
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``location``, ``current`` and ``reject_reason`` to a DataFrame of bodies.
 
@@ -155,7 +160,7 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
         F.col("_strict_ok") & text.rlike(r"^[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*$")
     )
     # Blank means nothing left after trimming white space, Unicode spaces included.
-    country_ok = F.coalesce(F.col("location.country").rlike(_NOT_BLANK), F.lit(False))
+    country_ok = not_blank("location.country")
     key_ok = (
         F.col("location").isNotNull()
         & F.col("current").isNotNull()

@@ -1,12 +1,14 @@
 """Landing, loading, archiving and exporting the weather history."""
 
 import datetime as dt
+import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratoflow.operators.flatten import flatten_observations
 from stratoflow.plans import weather_docs
-from stratoflow.plans.warehouse import WeatherWarehouse
+from stratoflow.plans.warehouse import WeatherWarehouse, rows_near
 from stratoflow.plans.weather_live import ingest_stream_added, start_ingest_stream
 from stratoflow.session import read_table, run_folder
 from stratoflow.sources.delimited import read_delimited_history, write_delimited_history
@@ -139,3 +141,84 @@ def test_loads_with_one_stamp_are_told_apart(spark):
     wh.land(_docs(spark, [_doc(2, 11, "X", "u1", 2.0), _doc(3, 11, "X", "u2", 2.0)]))
     assert [r.current.last_updated for r in wh.load(AS_OF).collect()] == ["u2"]
     assert wh.history().count() == 2
+
+
+def test_a_load_reads_only_the_history_it_may_repeat(spark, small_dir):
+    wh = WeatherWarehouse(spark, run_folder(spark, "test_near")).setup(read_table(spark, small_dir, "weather_history"))
+    rows = wh.history().where("country is not null")
+    country, updated = rows.select("country", "current.last_updated").first()
+    staged = rows.where((F.col("country") == country) & (F.col("current.last_updated") == updated))
+    near = rows_near(wh.history(), staged)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    filters = next(line for line in plan.splitlines() if "PartitionFilters" in line)
+    assert f"= {country})" in filters or f"IN ({country})" in filters
+    assert f"GreaterThanOrEqual(current.last_updated,{updated})" in filters
+    assert normalized(near.collect()) == normalized(staged.collect())
+    assert rows_near(wh.history(), staged.limit(0)).count() == 0
+
+
+def test_documents_without_a_country_are_recovered(spark):
+    wh = WeatherWarehouse(spark, run_folder(spark, "test_recovery")).setup()
+    bodies = {  # documents made up for the test
+        1: '{"location": {"country": "X"}, "current": {"last_updated": "u1", "temp_c": 1.0}}',
+        2: '{"location": {"country": " "}, "current": {"last_updated": "u1", "temp_c": 2.0}}',
+        3: '{"location": {"name": "N"}, "current": {"last_updated": "u2", "temp_c": "3"}}',
+        4: '{"location": {"name": "N"}, "current": {"last_updated": "u2", "temp_c": "3"}}',
+        5: '{"location": {"country": 7}, "current": {"last_updated": "u2", "temp_c": 5}}',
+        6: '{"location": {"country": null}, "current": {"last_updated": 6}}',
+        7: '{"location": {}, "current": {"last_updated": "u7"}, "error": {}}',
+        8: '{"location": {}, "current": {"last_updated": "u8"}}',
+        9: '{"location": {}, "current": {"last_updated": "u9"}}',
+        10: '{"location": [], "current": {"last_updated": "u10"}}',
+    }
+    place = {8: 2, 9: 3}
+    wh.land(_docs(spark, [(i, "f", place.get(i, 1), AS_OF, body, 10) for i, body in bodies.items()]))
+    places = spark.createDataFrame([(1, "X"), (2, " \u00a0"), (4, "Y")], "place_id long, country string")
+    assert wh.load(AS_OF).count() == 1
+    found = wh.recover(places, AS_OF)
+    assert {(r.doc_id, r.country, r.location.country, r.is_new) for r in found.collect()} == {
+        (2, "X", "X", False), (3, "X", "X", True), (4, "X", "X", True), (5, "X", "X", True)}
+    added = wh.history().where("current.last_updated = 'u2'").collect()
+    assert sorted((r.current.temp_c or 0, r.location.name or "") for r in added) == [(0, "N"), (5, "")]
+    assert sorted(r.doc_id for r in wh.open_rejects().collect()) == [6, 7, 8, 9, 10]
+    assert wh.recover(places, AS_OF).count() == 0 and wh.history().count() == 3
+
+
+def test_recovery_by_its_definition(spark, odd_dir):
+    def blank(text):
+        return not isinstance(text, str) or not text.strip()
+
+    def read(body):
+        try:
+            return json.loads(body.strip())
+        except ValueError:
+            return None
+
+    country = {r.place_id: r.country for r in read_table(spark, odd_dir, "places").collect()}
+    held = {(r.country, r.last_updated) for r in read_table(spark, odd_dir, "weather_history").select("country", "current.last_updated").collect()}
+    lacking = {}
+    for r in read_table(spark, odd_dir, "weather_docs").collect():
+        whole = read(r.body)
+        if not isinstance(whole, dict) or "error" in whole:
+            continue
+        place, now = whole.get("location"), whole.get("current")
+        if not isinstance(place, dict) or not isinstance(now, dict) or not isinstance(now.get("last_updated"), str):
+            continue
+        if not blank(place.get("country")):
+            held.add((place["country"], now["last_updated"]))
+        elif not blank(country.get(r.place_id)):
+            lacking[r.doc_id] = (country[r.place_id], place.get("name"), now["last_updated"])
+    found = weather_docs.weather_reject_recovery(spark, odd_dir).collect()
+    assert {r.doc_id: (r.country, r.name, r.last_updated) for r in found} == lacking and len(found) == len(lacking) > 0
+    assert all(r.is_new == ((r.country, r.last_updated) not in held) for r in found)
+
+
+def test_a_stopped_write_does_not_block_the_next_load(spark, monkeypatch):
+    wh = WeatherWarehouse(spark, run_folder(spark, "test_stopped")).setup()
+    wh.land(_docs(spark, [_doc(1, 10, "X", "u1", 1.0)]))
+    with monkeypatch.context() as patch:
+        patch.setattr("stratoflow.plans.warehouse.move_folders", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            wh.load(AS_OF)
+    assert wh.history().count() == 0
+    assert wh.load(AS_OF).count() == 1 and wh.history().count() == 1
