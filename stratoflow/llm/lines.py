@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratoflow.llm.batches import text_slices
@@ -124,6 +124,35 @@ def united(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found
 
 
+def tell_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that know their source, and for each later row of a mark the place of the mark's first row.
+
+    Rows are sorted by mark, those without a source first and in order.  Only the
+    first row of the last mark is kept between batches, however common a mark is.
+    """
+    last = None  # mark, document and place
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        known = batch.column("from_key").is_valid().to_numpy(zero_copy_only=False)
+        mark, key, low, from_key, from_at = (
+            batch.column(c).fill_null(0).to_numpy() for c in ("mark", "doc_key", "low", "from_key", "from_at")
+        )
+        new = known | np.concatenate([[last is None or mark[0] != last[0]], mark[1:] != mark[:-1]])
+        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
+        from_key = np.where(known, from_key, key[first])
+        from_at = np.where(known, from_at, low[first])
+        if last is not None:
+            from_key[first < 0], from_at[first < 0] = last[1:]
+        last = None if known[-1] else (mark[-1], from_key[-1], from_at[-1])
+        rows = pa.array(np.flatnonzero(known | ~new))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_key").take(rows), batch.column("low").take(rows), batch.column("high").take(rows),
+             pa.array(from_key).take(rows), pa.array(from_at).take(rows)],
+            ["doc_key", "low", "high", "from_key", "from_at"],
+        )
+
+
 _MARKS = "doc_id long, doc_key long, mark long, low int, high int, from_key long, from_at int"
 
 
@@ -166,13 +195,11 @@ def matches_of(texts: DataFrame, least: int, refrains: bool) -> DataFrame:
             ], names)
 
     names = [column.split()[0] for column in _MARKS.split(", ")]
-    marks = texts.mapInArrow(mark, _MARKS)
     # one shuffle finds the first place of each mark and tells it to all others; rows that know their source pass through
-    in_order = Window.partitionBy("mark", F.isnull("from_key")).orderBy(F.asc_nulls_last("doc_id"), "doc_key", "low")
-    marks = marks.select(
-        "doc_key", "low", "high", F.coalesce("from_key", F.first("doc_key").over(in_order)).alias("from_key"),
-        F.coalesce("from_at", F.first("low").over(in_order)).alias("from_at"),
+    in_order = texts.mapInArrow(mark, _MARKS).repartition("mark").sortWithinPartitions(
+        "mark", F.isnotnull("from_key"), F.asc_nulls_last("doc_id"), "doc_key", "low"
     )
+    marks = in_order.drop("doc_id").mapInArrow(tell_sources, "doc_key long, low int, high int, from_key long, from_at int")
     other = marks.where("doc_key <> from_key or low > from_at")
     return other.groupBy("doc_key", "from_key", (F.col("low") - F.col("from_at")).alias("shift")).agg(F.min("low").alias("low"), F.max("high").alias("high"))
 
