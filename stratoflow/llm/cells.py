@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratoflow.session import materialize, run_folder
+
 CELL_ROWS = 1_024
 
 
@@ -19,6 +21,8 @@ def in_cells(rows: DataFrame, key: str, member: str, size: int = CELL_ROWS) -> D
     pair is left out.
     """
     large = rows.groupBy(key).count().where(F.col("count") > size).select(key, F.ceil(F.col("count") / size).alias("parts"))
+    # once written, the list has a known size, and while it is short Spark sends it to the rows instead of shuffling them
+    large = materialize(large, run_folder(rows.sparkSession, "cells"))
     dealt = rows.join(large, key, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     dealt = dealt.withColumn("side", F.pmod(F.xxhash64(member), "parts").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))))

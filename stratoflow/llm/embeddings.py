@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratoflow.llm.batches import group_bounds, sorted_groups
 from stratoflow.llm.cells import in_cells, smallest_reachable
@@ -49,6 +50,11 @@ def encode_vectors(units: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray,
     return rotated >= 0, factors
 
 
+def table_keys(signs: np.ndarray, key_bits: int, tables: int) -> np.ndarray:
+    """The key of each coded vector (rows) in each of the first ``tables`` hash tables."""
+    return signs[:, : key_bits * tables].reshape(len(signs), tables, key_bits) @ (1 << np.arange(key_bits, dtype=np.int64))
+
+
 def estimated_products(signs: np.ndarray, factors: np.ndarray, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Estimates of all inner products of coded vectors (rows) with rotated ones (columns), and their error bounds."""
     count, size = factors.shape[1], signs.shape[1] // factors.shape[1]
@@ -69,7 +75,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     ``component_id`` is the smallest ``vec_id`` that links lead to.
     """
     folder = run_folder(vectors.sparkSession, "near_vectors")
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    # single precision stays as it is until tasks compute, which halves what is shuffled
+    kind = "array<float>" if vectors.schema["embedding"].dataType == T.ArrayType(T.FloatType()) else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"))
     sound = "exists(vector, x -> x <> 0) and forall(vector, x -> coalesce(not isnan(x) and abs(x) < double('inf'), false))"
     rows = rows.withColumn("vector", F.when(F.expr(sound), F.col("vector")))
     # equal vectors are one from here on, however many there are
@@ -91,13 +99,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
                     known[size] = rotations(size, math.ceil(key_bits * tables / size))
                 units = _units(part.column("vector"), size)
                 signs, factors = encode_vectors(units, known[size])
-                bits = signs[:, : key_bits * tables].reshape(len(units), tables, key_bits)
-                keys = bits @ (1 << np.arange(key_bits, dtype=np.int64))
-                plain = [[x.tobytes() for x in rows] for rows in (np.packbits(signs, axis=1), factors.astype(np.float32), keys.astype(np.int32))]
+                plain = [[x.tobytes() for x in rows] for rows in (np.packbits(signs, axis=1), factors.astype(np.float32))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("node"), part.column("n"), part.column("size"), part.column("vector"), *[pa.array(x, pa.binary()) for x in plain],
-                     pa.array(list(keys), pa.list_(pa.int64()))],
-                    ["node", "n", "size", "vector", "code", "factors", "keys", "buckets"],
+                     pa.array(list(table_keys(signs, key_bits, tables)), pa.list_(pa.int64()))],
+                    ["node", "n", "size", "vector", "code", "factors", "buckets"],
                 )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,21 +116,21 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
                 size, table = group.column("size")[0].as_py(), group.column("table")[0].as_py()
                 if size not in known:
                     known[size] = rotations(size, math.ceil(key_bits * tables / size)).astype(np.float32)
-                found.append(_links(group, size, table, known[size], threshold))
+                found.append(_links(group, size, (key_bits, table), known[size], threshold))
             if found:
                 columns = [pa.array(np.concatenate(x)) for x in zip(*found)]
                 yield pa.RecordBatch.from_arrays(columns, ["node", "links", "root"])
 
     coded = materialize(
         classes.select("node", "n", "size", "vector").mapInArrow(
-            encode, "node long, n long, size int, vector array<double>, code binary, factors binary, keys binary, buckets array<long>"
+            encode, f"node long, n long, size int, vector {kind}, code binary, factors binary, buckets array<long>"
         ),
         f"{folder}/codes",
     )
     listed = coded.select("*", F.posexplode("buckets").alias("table", "key")).drop("buckets").withColumn(
         "bucket", (F.col("size") * tables + F.col("table")) * F.lit(1 << 32) + F.col("key")
     )
-    alone = ["bucket", "cell", "side", "table", "size", "node", "n", "vector", "code", "factors", "keys"]
+    alone = ["bucket", "cell", "side", "table", "size", "node", "n", "vector", "code", "factors"]
     cells = in_cells(listed, "bucket", "node").select(alone)
     links = materialize(
         cells.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell").mapInArrow(compare, "node long, links long, root long"),
@@ -146,13 +152,16 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
 
 
 def _units(column: pa.Array, size: int) -> np.ndarray:
-    values = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
     values = values / np.abs(values).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _links(group: pa.RecordBatch, size: int, table: int, rotation: np.ndarray, threshold: float):
-    """Per vector of a cell that has links here: its node, their number of rows, and a node to connect it to."""
+def _links(group: pa.RecordBatch, size: int, earlier: tuple[int, int], rotation: np.ndarray, threshold: float):
+    """Per vector of a cell that has links here: its node, their number of rows, and a node to connect it to.
+
+    ``earlier`` tells the bits of a key and the number of tables before this one.
+    """
 
     def raw(name, kind):
         return np.frombuffer(b"".join(group.column(name).to_pylist()), kind).reshape(group.num_rows, -1)
@@ -168,8 +177,8 @@ def _links(group: pa.RecordBatch, size: int, table: int, rotation: np.ndarray, t
         a, b = a[side[a] != side[b]], b[side[a] != side[b]]
     exact = np.einsum("ij,ij->i", units[a], units[b]) >= threshold
     a, b = a[exact], b[exact]
-    keys = raw("keys", np.int32)
-    new = ~(keys[a, :table] == keys[b, :table]).any(axis=1)  # else an earlier table has this pair
+    keys = table_keys(signs, *earlier)
+    new = ~(keys[a] == keys[b]).any(axis=1)  # else an earlier table has this pair
     a, b = a[new], b[new]
     linked = np.zeros((len(units), len(units)), bool)
     linked[a, b] = linked[b, a] = True
