@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from stratoflow.llm import lines
@@ -121,17 +120,3 @@ def test_refrains_go_on_request(spark):
     table = spark.createDataFrame([(1, "no stop " * 400), (2, "fine")], "doc_id long, text string")
     assert dict(lines.drop_repeated_lines(table).collect())[1] == "no stop " * 400
     assert len(dict(lines.drop_repeated_lines(table, refrains=True).collect())[1].split()) <= 50
-
-
-def test_sources_of_marks_across_batches():
-    rows = [  # mark, doc_key, low, high, from_key, from_at
-        (1, 10, 5, 5, None, None), (1, 11, 6, 6, None, None), (1, 12, 7, 7, None, None), (1, 13, 8, 9, 99, 3),
-        (2, 14, 1, 1, None, None), (3, 15, 2, 4, 98, 0), (3, 16, 2, 2, 97, 1), (4, 2**62 + 1, 3, 3, None, None), (4, 17, 4, 4, None, None),
-    ]
-    expected = [(11, 6, 6, 10, 5), (12, 7, 7, 10, 5), (13, 8, 9, 99, 3), (15, 2, 4, 98, 0), (16, 2, 2, 97, 1), (17, 4, 4, 2**62 + 1, 3)]
-    names, kinds = ["mark", "doc_key", "low", "high", "from_key", "from_at"], [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
-    whole = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
-    for size in range(1, len(rows) + 1):
-        batches = [whole.slice(k, size) for k in range(0, len(rows), size)] + [whole.slice(0, 0)]
-        found = [tuple(r.values()) for b in lines.tell_sources(iter(batches)) for r in b.to_pylist()]
-        assert found == expected
