@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from stratoflow.sources.cells import (
     append_cells,
     cell_text,
     latest_cells,
+    read_cells,
     relation,
     text_bytes,
 )
@@ -34,6 +36,8 @@ from stratoflow.sources.cells import (
 REPORT_AS_OF = dt.datetime(2026, 12, 1, 0, 41, 0)
 COHORT_YEARS = 30
 NAME_SEARCH_TEXT = "AN"
+LEAST_BUCKETS = 8
+CELLS_PER_BUCKET = 4_000_000  # a few hundred megabytes
 
 # Where each relation column comes from in an export record (field positions).
 CELL_SOURCES = [
@@ -168,7 +172,7 @@ def next_version(store: DataFrame) -> int:
 
 
 class BookingStore:
-    """A cell store folder: the cells partitioned by family, plus import rejects."""
+    """A cell store folder: the cells by family and bucket, plus import rejects."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -176,14 +180,31 @@ class BookingStore:
         self.cells_path = f"{self.root}/cells"
         self.rejects_path = f"{self.root}/rejects"
 
-    def create(self, existing: DataFrame | None = None) -> "BookingStore":
-        """Create the store, optionally holding existing cells."""
+    def create(self, existing: DataFrame | None = None, buckets: int | None = None) -> "BookingStore":
+        """Create the store, optionally holding existing cells.
+
+        One task reads a bucket, so there should be enough ``buckets`` for the
+        store to grow; unless given, there is one for every ``CELLS_PER_BUCKET``
+        existing cells.  Their number stays with the store.
+        """
+        if buckets is None:
+            buckets = max(LEAST_BUCKETS, -(-(existing.count() if existing is not None else 0) // CELLS_PER_BUCKET))
+        self.spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{self.root}/layout")
         if existing is not None:
-            append_cells(existing, self.cells_path)
+            append_cells(existing, self.cells_path, buckets)
         return self
 
+    @cached_property
+    def buckets(self) -> int:
+        """Over how many buckets the cells are dealt."""
+        return self.spark.read.parquet(f"{self.root}/layout").first()["buckets"]
+
     def cells(self) -> DataFrame:
-        return self.spark.read.parquet(self.cells_path).select(*CELL_COLUMNS)
+        return read_cells(self.spark, self.cells_path, self.buckets)
+
+    def relation(self, converters=None) -> DataFrame:
+        """The store as the seven-column relation of newest cells, read without a shuffle."""
+        return relation(self.cells(), converters=converters)
 
     def import_records(self, raw_records: DataFrame) -> DataFrame:
         """Import CSV export records as a new load; returns the new cells.
@@ -204,7 +225,7 @@ class BookingStore:
             pass  # the first rejects of this store
         rejects.write.mode("append").parquet(self.rejects_path)
         new = self.spark.read.parquet(f"{attempt}/cells").select(*CELL_COLUMNS)
-        append_cells(new, self.cells_path)
+        append_cells(new, self.cells_path, self.buckets)
         return new
 
 
@@ -218,7 +239,7 @@ def booking_store_after_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's relation of newest cells after importing the CSV exports."""
     store = BookingStore(spark, run_folder(spark, "booking_store_after_import"))
     store.create(cells(spark, data_dir)).import_records(records(spark, data_dir))
-    return relation(store.cells())
+    return store.relation()
 
 
 # ---------------------------------------------------------------- store side

@@ -4,20 +4,25 @@ A cell is ``(row_key, family, qualifier, version, seq, value)``: ``version``
 numbers the load, ``seq`` orders records within a load, and ``value`` holds
 the field's bytes.  The newest cell of a ``(row_key, family, qualifier)`` is
 the one with the greatest ``(version, seq)``; older versions stay stored.
-The table is Parquet partitioned by ``family``.
+The table is Parquet partitioned by ``family``, and each family is dealt over the
+same buckets by ``row_key``: all versions of a booking's cells lie in one bucket.
 
 Reading the store as a relation is one aggregation keyed by ``row_key``: each
 output column is a ``max_by`` of the value restricted to its cell, ordered by
-``(version, seq)``.  Spark combines each key's cells map-side before the
-single shuffle, and no per-cell intermediate table is materialized.
+``(version, seq)``.  Read by ``read_cells``, it needs no shuffle, nor do the newest
+cells or a join with another store of as many buckets.  From other cells, Spark
+combines each key's cells map-side before the single shuffle.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Declared families and the qualifiers of the booking relation, in relation order.
@@ -89,12 +94,38 @@ def check_families(cells: DataFrame, families=FAMILIES) -> DataFrame:
     )
 
 
-def append_cells(cells: DataFrame, path: str, families=FAMILIES) -> None:
-    """Append cells to a store, partitioned by family; undeclared families fail the job."""
-    (
-        check_families(cells.select(*CELL_COLUMNS), families)
-        .hint("rebalance", "family", "row_key")
-        .write.mode("append")
-        .partitionBy("family")
-        .parquet(path)
-    )
+@contextmanager
+def _declared(spark: SparkSession, path: str, buckets: int) -> Iterator[str]:
+    """A table name for a store's folder while it is opened or written; only tables know of buckets.
+
+    The catalog doesn't list the families, so DataFrames stay good when the name is gone.
+    """
+    name, setting = f"cells_{uuid.uuid4().hex}", "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        spark.sql(
+            f"CREATE TABLE {name} (row_key STRING, family STRING, qualifier STRING, version BIGINT, seq BIGINT, value BINARY) "
+            f"USING parquet PARTITIONED BY (family) CLUSTERED BY (row_key) SORTED BY (qualifier) INTO {buckets} BUCKETS "
+            "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        )
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")  # the files stay
+        spark.conf.set(setting, before)
+
+
+def append_cells(cells: DataFrame, path: str, buckets: int, families=FAMILIES) -> None:
+    """Append cells to the store at ``path``, one file for each bucket and family; undeclared families fail the job.
+
+    A store must always be written and read with the same number of buckets.
+    """
+    with _declared(cells.sparkSession, path, buckets) as name:
+        checked = check_families(cells.select(*CELL_COLUMNS), families).repartition(buckets, "row_key")
+        checked.select(*[c for c in CELL_COLUMNS if c != "family"], "family").write.insertInto(name)
+
+
+def read_cells(spark: SparkSession, path: str, buckets: int) -> DataFrame:
+    """The store's cells, known to Spark to be dealt by ``row_key``."""
+    with _declared(spark, path, buckets) as name:
+        return spark.table(name).select(*CELL_COLUMNS)

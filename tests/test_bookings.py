@@ -3,10 +3,12 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratoflow.plans import bookings
-from stratoflow.sources.cells import latest_cells, relation
+from stratoflow.session import run_folder
+from stratoflow.sources.cells import append_cells, latest_cells, relation
 
 
 def _cells(spark, rows):
@@ -75,3 +77,19 @@ def test_report_matches_brute_force(spark, mid_dir):
     got = bookings.booking_report(spark, mid_dir).first()
     assert (got.older, got.younger, got.theft, got.contempt) == (older, younger, theft, contempt)
     assert abs(got.ratio - older / younger) < 1e-12
+
+
+def test_store_is_read_without_a_shuffle(spark, odd_dir):
+    folder = run_folder(spark, "it's a store")
+    store = bookings.BookingStore(spark, folder).create(buckets=5)
+    assert store.relation().count() == 0
+    cells = bookings.cells(spark, odd_dir)
+    for version in (1, 2, 3):  # several files in each bucket
+        append_cells(cells.where(F.col("version") == version), store.cells_path, store.buckets)
+    store = bookings.BookingStore(spark, folder)
+    for got, want in ((store.relation(), relation(cells)), (latest_cells(store.cells()), latest_cells(cells))):
+        assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+        assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("cells_")]
+    with pytest.raises(Exception, match="undeclared column family"):
+        append_cells(_cells(spark, [("A", "other", "x", 1, 1, "")]), store.cells_path, store.buckets)
