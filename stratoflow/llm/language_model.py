@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratoflow.llm.batches import group_bounds, sorted_groups, text_slices
+from stratoflow.llm.batches import text_slices
 from stratoflow.llm.hashing import words_of
 from stratoflow.session import materialize, run_folder
 
@@ -252,32 +252,34 @@ def train_model(docs: DataFrame, order: int = 2) -> LanguageModel:
             yield from dealt("grams", order, keys, [*[w[first] for w in words], times, times])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add up the parts of each range, write its file, and deal out what shorter n-grams need to know."""
-        for groups in sorted_groups(batches, ["kind", "shard"]):
-            bounds = group_bounds(groups, ["kind", "shard"])
-            for start, end in zip(bounds[:-1], bounds[1:]):
-                rows = groups.slice(start, end - start)
-                kind, level, shard = (rows.column(name)[0].as_py() for name in ("kind", "level", "shard"))
-                columns = list(np.concatenate([_unpacked(d.as_buffer(), n.as_py()) for d, n in zip(rows.column("data"), rows.column("size"))], axis=1))
-                width = level if kind == "grams" else 1
-                keys, first, values = _summed(_joined(columns[:width]), columns[width:])
-                path = f"{folder}/{kind}_{level}_{shard}_{uuid.uuid4().hex}"  # of this attempt alone
-                _write(path, keys, values[:1] if kind == "grams" and level > 1 else values)
-                yield pa.RecordBatch.from_pylist([{
-                    "kind": "words" if (kind, level) == ("grams", 1) else kind, "level": level, "shard": shard, "size": len(keys), "path": path,
-                    "counts": [int((values[0] == k).sum()) for k in (1, 2, 3, 4)], "adjusted": int(values[0].sum()), "raw": int(values[1].sum()),
-                }], _PART)
-                if kind == "grams" and level > 1:
-                    words, (adjusted, raw) = [c[first] for c in columns[:level]], values
-                    before, _, sums = _summed(_joined(words[:-1]), [adjusted, *[(adjusted == 1) * 1, (adjusted == 2) * 1, (adjusted > 2) * 1]])
-                    yield from dealt("contexts", level, before, [before, *sums])
-                    # a shorter n-gram counts once for each word that comes before it
-                    after, first, sums = _summed(_joined(words[1:]), [np.ones(len(raw), np.int64), raw])
-                    yield from dealt("grams", level - 1, after, [*[w[first] for w in words[1:]], *sums])
+        """Add up the parts of one range, write its file, and deal out what shorter n-grams need to know."""
+        parts = [batch for batch in batches if batch.num_rows]
+        if not parts:
+            return
+        kind, level, shard = (parts[0].column(name)[0].as_py() for name in ("kind", "level", "shard"))
+        columns = list(np.concatenate([_unpacked(d.as_buffer(), n.as_py()) for p in parts for d, n in zip(p.column("data"), p.column("size"))], axis=1))
+        del parts
+        width = level if kind == "grams" else 1
+        keys, first, values = _summed(_joined(columns[:width]), columns[width:])
+        path = f"{folder}/{kind}_{level}_{shard}_{uuid.uuid4().hex}"  # of this attempt alone
+        _write(path, keys, values[:1] if kind == "grams" and level > 1 else values)
+        yield pa.RecordBatch.from_pylist([{
+            "kind": "words" if (kind, level) == ("grams", 1) else kind, "level": level, "shard": shard, "size": len(keys), "path": path,
+            "counts": [int((values[0] == k).sum()) for k in (1, 2, 3, 4)], "adjusted": int(values[0].sum()), "raw": int(values[1].sum()),
+        }], _PART)
+        if kind == "grams" and level > 1:
+            words, (adjusted, raw) = [c[first] for c in columns[:level]], values
+            before, _, sums = _summed(_joined(words[:-1]), [adjusted, *[(adjusted == 1) * 1, (adjusted == 2) * 1, (adjusted > 2) * 1]])
+            yield from dealt("contexts", level, before, [before, *sums])
+            # a shorter n-gram counts once for each word that comes before it
+            after, first, sums = _summed(_joined(words[1:]), [np.ones(len(raw), np.int64), raw])
+            yield from dealt("grams", level - 1, after, [*[w[first] for w in words[1:]], *sums])
 
     parts, files = text.mapInArrow(count, _PART_SQL), []
     for level in range(order, 0, -1):
-        near = parts.where("path is null").repartition("kind", "shard").sortWithinPartitions("kind", "shard")
+        # a task for each range of each kind, so that none holds more than one
+        place = F.col("shard") * 2 + (F.col("kind") == "grams").cast("int")
+        near = parts.where("path is null").repartitionById(2 << bits, place.cast("int"))
         parts = materialize(near.mapInArrow(merge, _PART_SQL), f"{folder}/level_{level}")
         files += parts.where("path is not null").drop("data").collect()
     model, counts = LanguageModel(order, bits), {level: np.zeros(4, np.int64) for level in range(1, order + 1)}
