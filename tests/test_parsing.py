@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stratoflow.functions.sensor import epoch_seconds, record_type, wind_direction, wind_speed
 from stratoflow.functions.timefmt import parse_local_time, parse_mdy, whole_years_between
-from stratoflow.session import read_table
+from stratoflow.plans import bookings
+from stratoflow.session import read_table, run_folder
 from stratoflow.sources.booking_csv import parse_records, split_record
 from stratoflow.sources.weather_docs import parse_documents
 
@@ -113,3 +114,15 @@ def test_csv_matches_python_reader_on_tables(spark, odd_dir):
     for r in parsed:
         expected = next(csv.reader(io.StringIO(r.raw), dialect="excel")) if r.raw else [""]
         assert r.fields == expected, r.raw
+
+
+def test_csv_fields_keep_their_places(spark):
+    folder = run_folder(spark, "made_up_export")
+    spark.createDataFrame([("f", 0, "header"), ("f", 1, 'a,"b, c",d,e,f,g,h,i,j,k,more')], "file_name string, record_no long, raw string").write.parquet(
+        f"{folder}/booking_records.parquet"
+    )
+    (row,) = bookings.booking_csv_parse(spark, folder).collect()
+    assert row.asDict() == {
+        "file_name": "f", "record_no": 1, "n_fields": 11, "BookDate": "a", "Defendant": "b, c", "DOB": "d", "ChargeCode1": "e", "Charge1": "f",
+        "ChargeCode2": "g", "Charge2": "h", "ChargeCode3": "i", "Charge3": "j", "Location": "k",
+    }

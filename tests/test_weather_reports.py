@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratoflow.operators.gaps import gaps
-from stratoflow.plans import forecast, weather_docs, weather_history, weather_tables
+from stratoflow.plans import forecast, sensors, weather_docs, weather_history, weather_tables
 from stratoflow.plans.warehouse import WeatherWarehouse
-from stratoflow.session import run_folder
+from stratoflow.session import read_table, run_folder
 from stratoflow.sources.weather_docs import OBSERVATION_SCHEMA, parse_documents
 from tests.helpers import normalized
 
@@ -127,3 +127,53 @@ def test_gaps_across_spans(spark):
         [("a", 5, 70), ("a", 100, 350), ("a", 350, 1000), (None, 1, 90)]
     )
     assert found.where(F.col("gap_end").isNull()).count() == 0
+
+
+def test_batches_and_places_are_reported(spark):
+    twice = body("X", "a", "2026-03-01 9:00", 1.0)
+    known = body("X", "a", "2026-03-01 10:00", 2.0)
+    folder = write(spark, HISTORY, [twice, known, twice, "<html>", body("", "a", "2026-03-01 9:00", 1.0), body("Y", "c", "2026-03-01 9:00", None)])
+    report = {tuple(r)[1:] for r in weather_docs.ingest_batch_report(spark, folder).collect()}
+    # documents, valid, rejected, new keys, repeated bodies
+    assert report == {(3, 2, 1, 1, 2), (3, 2, 1, 1, 0)}
+    places = [(0, "a,X", "X", True), (3, "b,X", "X", True), (4, "c", "Y", False), (9, "d", "Y", True)]
+    spark.createDataFrame(places, "place_id long, query string, country string, active boolean").write.parquet(f"{folder}/places.parquet")
+    assert {tuple(r) for r in weather_docs.places_without_docs(spark, folder).collect()} == {(3, "b,X", "X", 1), (9, "d", "Y", 0)}
+
+
+def test_staged_rows_carry_one_stamp(spark, tables):
+    stamps = weather_docs.weather_staging(spark, tables).select(F.date_format("snapshot_time", "yyyy-MM-dd HH:mm:ss.SSS")).distinct().collect()
+    assert [r[0] for r in stamps] == ["2026-04-01 00:00:00.000"]
+
+
+def test_structure_is_inferred(spark, tables):
+    read = weather_docs.weather_inferred_schema_scan(spark, tables)
+    current = read.schema["current"].dataType
+    assert {f.name: f.dataType.simpleString() for f in current} == {"last_updated": "string", "temp_c": "double"}
+    assert read.schema["error"].dataType.simpleString() == "struct<code:bigint>"
+    rows = read.select("location.country", "current.temp_c", "_corrupt_record").collect()
+    assert sorted(map(str, map(tuple, rows))) == sorted(map(str, [
+        ("X", 1.0, None), ("X", 1.0, None), ("X", 3.0, None), ("Y", 5.0, None), (" ", 5.0, None), ("X", 1.0, None), (None, None, "<html>"),
+    ]))
+
+
+def near_rank(values, found, share):
+    """Whether ``found`` is one of ``values`` and stands near that share of them."""
+    below, upto = sum(v < found for v in values), sum(v <= found for v in values)
+    return below < upto and below - 0.01 * len(values) <= share * len(values) <= upto + 0.01 * len(values)
+
+
+def test_quantiles_stand_where_they_should(spark, odd_dir):
+    seen = {}
+    for r in read_table(spark, odd_dir, "weather_history").select("country", "current.temp_c").dropna().collect():
+        seen.setdefault(r.country, []).append(r.temp_c)
+    found = weather_history.approx_temperature_quantiles(spark, odd_dir).collect()
+    assert {r.country: r.n for r in found} == {c: len(v) for c, v in seen.items()}
+    assert all(near_rank(seen[r.country], r.p50, 0.5) and near_rank(seen[r.country], r.p90, 0.9) for r in found)
+
+    seen = {}
+    for r in sensors.sensor_readings(spark, odd_dir).select("station", F.date_trunc("hour", "event_time").alias("hour"), "reading").collect():
+        seen.setdefault((r.station, r.hour), []).append(r.reading)
+    found = sensors.approx_direction_quantiles(spark, odd_dir).collect()
+    assert {(r.station, r.hour): r.n for r in found} == {k: len(v) for k, v in seen.items()}
+    assert all(near_rank(seen[r.station, r.hour], r.p50, 0.5) and near_rank(seen[r.station, r.hour], r.p90, 0.9) for r in found)
