@@ -36,6 +36,7 @@ _NOT_DIGITS = re.compile(r"[^0-9]+")
 LABELS = len(KINDS) + 1  # 0: none
 ROUNDS = 10  # of message passing
 SURE = 0.8  # least probability of a label that adds a span
+LEAST_DIGITS = 7  # of a card or phone number that the field adds; fewer tell no number
 _SPANS = "array<struct<kind: int, start: int, end: int>>"
 
 
@@ -75,7 +76,7 @@ def _shape(word: str, digits: str) -> int:
         sound = _luhn(digits)
     elif word.count(".") == 3 and digits:
         sound = all(p.isdigit() and len(p) < 4 and int(p) <= 255 for p in word.strip(".,;").split("."))
-    letters = any(map(str.isalpha, word[:100]))
+    letters = any(map(str.isalpha, word))
     flags = ("@" in word, "+" in word, "(" in word, "-" in word, "=" in word or '"' in word, letters, sound)
     return min(len(digits), 20) * 640 + min(word.count("."), 4) * 128 + sum(bool(f) << i for i, f in enumerate(flags))
 
@@ -165,11 +166,29 @@ def _count_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array([factor] * len(a), pa.int32()), pa.array(a), pa.array(b), pa.array(total[a, b])], ["factor", "a", "b", "n"])
 
 
+def added_spans(words: dict, chances: np.ndarray) -> list[dict]:
+    """Spans of the words that no pattern matched but whose label is sure; words next to each other form one."""
+    found: list[dict] = []
+    sizes: list[int] = []
+    for start, end, shape, label, chance in zip(words["start"], words["end"], words["shape"], words["label"], chances):
+        kind = int(chance.argmax())
+        if label or not kind or chance[kind] < SURE:
+            continue
+        if found and found[-1]["kind"] == kind - 1 and start - found[-1]["end"] <= 1:
+            found[-1]["end"] = end
+            sizes[-1] += shape // 640
+        else:
+            found.append({"kind": kind - 1, "start": start, "end": end})
+            sizes.append(shape // 640)
+    return [span for span, digits in zip(found, sizes) if KINDS[span["kind"]] in ("email", "ip") or digits >= LEAST_DIGITS]
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, base, added`` for every row: the spans of the patterns and those the field adds.
 
     Spans are ``kind`` (a place in ``KINDS``), ``start`` and ``end`` in code
-    points, sorted by start, then kind.  A null text counts as empty.
+    points, sorted by start, then kind.  A null text counts as empty.  Rows that
+    share an id are documents of their own; a table without rows gives none.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,16 +233,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             for doc in rows:
                 own = chances[at : at + len(doc["start"])]
                 at += len(own)
-                new: list[dict] = []
-                for start, end, label_, chance in zip(doc["start"], doc["end"], doc["label"], own):
-                    kind = int(chance.argmax())
-                    if label_ or not kind or chance[kind] < SURE:
-                        continue
-                    if new and new[-1]["kind"] == kind - 1 and start - new[-1]["end"] <= 1:
-                        new[-1]["end"] = end
-                    else:
-                        new.append({"kind": kind - 1, "start": start, "end": end})
-                added.append(new)
+                added.append(added_spans(doc, own))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("base"), pa.array(added, span)], ["doc_id", "base", "added"])
 
     return scanned.mapInArrow(label, f"doc_id long, base {_SPANS}, added {_SPANS}")

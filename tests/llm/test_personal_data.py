@@ -48,6 +48,17 @@ def test_messages_match_full_sums_on_a_tree():
     assert pii.pass_messages(unary, edges, tables, rounds=60) == pytest.approx(exact / exact.sum(axis=1, keepdims=True), abs=1e-6)
 
 
+def test_parts_of_numbers_are_not_added():
+    # made-up numbers; the field is sure that all words belong to phone numbers
+    def added(text):
+        words = pii._words(text, [])
+        sure = np.tile(np.eye(pii.LABELS)[4], (len(words["start"]), 1))
+        return [text[s["start"] : s["end"]] for s in pii.added_spans(words, sure)]
+
+    assert added("by +1 (826) or 555-0142 now, 0142") == ["555-0142"]
+    assert added("at 555 0142 then") == ["555 0142"]
+
+
 def test_later_mentions_are_found(spark):
     # made-up numbers
     rows = [(i, f"call +1 (310) 555-{i:04d} now, and again by 555-{i:04d} or later") for i in range(1000, 1040)]
