@@ -11,7 +11,7 @@ from stratoflow.functions.timefmt import parse_local_time, parse_mdy, whole_year
 from stratoflow.plans import bookings
 from stratoflow.session import read_table, run_folder
 from stratoflow.sources.booking_csv import parse_records, split_record
-from stratoflow.sources.weather_docs import parse_documents
+from stratoflow.sources.weather_docs import parse_documents, valid_documents
 
 
 def test_sensor_fields(spark):
@@ -97,6 +97,12 @@ def test_document_validity(spark):
         assert got[case].reject_reason == "missing_key", case
 
 
+def test_filtered_documents_are_parsed_once(spark, small_dir):
+    valid = valid_documents(parse_documents(read_table(spark, small_dir, "weather_docs")))
+    plan = valid.select("location", "current")._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("from_json("), plan.count("parseJson(")) == (1, 1)
+
+
 def test_csv_split_edge_cases(spark):
     # Records made up for the test.
     raws = ['a,"b, c",d', '"say ""hi""",x', '"line\nbreak",y', ',,', '', ',b', 'a,"open',
