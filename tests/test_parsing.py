@@ -11,7 +11,7 @@ from stratoflow.functions.timefmt import parse_local_time, parse_mdy, whole_year
 from stratoflow.plans import bookings
 from stratoflow.session import read_table, run_folder
 from stratoflow.sources.booking_csv import parse_records, split_record
-from stratoflow.sources.weather_docs import parse_documents, valid_documents
+from stratoflow.sources.weather_docs import parse_documents, trimmed_body, valid_documents
 
 
 def test_sensor_fields(spark):
@@ -103,6 +103,14 @@ def test_filtered_documents_are_parsed_once(spark, small_dir):
     assert (plan.count("from_json("), plan.count("parseJson(")) == (1, 1)
 
 
+def test_bodies_are_trimmed_without_a_search(spark):
+    blank = "\t\n\v\f\r\x1c\x1f \x85\xa0\u1680\u2000\u200a\u2028\u2029\u202f\u205f\u3000"
+    texts = [f"{blank}a{blank}b{blank}", "\u200b a", "\x00 ", blank, "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "body string").select(trimmed_body("body").alias("t"))
+    assert [r.t for r in df.collect()] == [f"a{blank}b", "\u200b a", "\x00", "", "", None]
+    assert "regexp" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_csv_split_edge_cases(spark):
     # Records made up for the test.
     raws = ['a,"b, c",d', '"say ""hi""",x', '"line\nbreak",y', ',,', '', ',b', 'a,"open',
