@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratoflow.operators.flatten import flatten_observations
 from stratoflow.plans.warehouse import WeatherWarehouse, missing_rows, new_rows_only
+from stratoflow.session import materialize
 from stratoflow.sources.fetch import fetch_documents
 from stratoflow.sources.landing import ENVELOPE_SCHEMA
 from stratoflow.sources.weather_docs import parse_documents, stage, valid_documents
@@ -90,7 +91,8 @@ def start_ingest_stream(warehouse: WeatherWarehouse, checkpoint: str,
             rows = missing_rows(spark.read.parquet(path), warehouse.history())
             rows.write.mode("append").partitionBy("country").parquet(warehouse.history_path)
             return
-        parsed = parse_documents(batch)
+        parsed = parse_documents(batch).withColumn("body", F.when(F.col("reject_reason").isNotNull(), F.col("body")))
+        parsed = materialize(parsed, f"{warehouse.root}/parsed/{uuid.uuid4().hex}")  # rejects and rows both read it
         warehouse.write_rejects(parsed, f"stream_{batch_id}")
         stamp = F.date_trunc("second", F.current_timestamp())
         staged = stage(valid_documents(parsed), stamp).distinct()

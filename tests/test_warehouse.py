@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratoflow.operators.flatten import flatten_observations
-from stratoflow.plans import weather_docs
+from stratoflow.plans import weather_docs, weather_live
 from stratoflow.plans.warehouse import WeatherWarehouse, rows_near
 from stratoflow.plans.weather_live import ingest_stream_added, start_ingest_stream
 from stratoflow.session import read_table, run_folder
 from stratoflow.sources.delimited import read_delimited_history, write_delimited_history
 from stratoflow.sources.landing import read_landing
+from stratoflow.sources.weather_docs import parse_documents
 from tests.helpers import normalized
 
 AS_OF = dt.datetime(2026, 4, 1)
@@ -122,6 +123,21 @@ def test_stream_loads_a_batch_that_lands_in_two_parts(spark):
     assert wh.history().count() == 6
 
 
+def test_stream_parses_each_document_once(spark, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(weather_live, "parse_documents", lambda docs: parse_documents(docs.mapInArrow(counted, docs.schema)))
+    wh = WeatherWarehouse(spark, run_folder(spark, "test_stream_once")).setup()
+    wh.land(_docs(spark, [_doc(1, 10, "X", "u1", 1.0), _doc(2, 10, "", "u1", 1.0)]))
+    weather_live.start_ingest_stream(wh, f"{wh.root}/checkpoint", available_now=True).awaitTermination()
+    assert (wh.history().count(), wh.open_rejects().count(), parsed.value) == (1, 1, 2)
+
+
 def test_export_keeps_text_exactly(spark):
     texts = [" padded ", "a\r\nb", "\\N", "\\n", "\\\\r\\", "a|b\"c", "", None, "x\0y\\0"]
     docs = _docs(spark, [_doc(i, 10, "X", f"u{i}", 1.0) for i in range(len(texts))])
