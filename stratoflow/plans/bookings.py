@@ -37,7 +37,7 @@ REPORT_AS_OF = dt.datetime(2026, 12, 1, 0, 41, 0)
 COHORT_YEARS = 30
 NAME_SEARCH_TEXT = "AN"
 LEAST_BUCKETS = 8
-CELLS_PER_BUCKET = 4_000_000  # a few hundred megabytes
+CELLS_PER_BUCKET = 500_000  # existing ones; an import may more than double them
 
 # Where each relation column comes from in an export record (field positions).
 CELL_SOURCES = [

@@ -93,3 +93,10 @@ def test_store_is_read_without_a_shuffle(spark, odd_dir):
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("cells_")]
     with pytest.raises(Exception, match="undeclared column family"):
         append_cells(_cells(spark, [("A", "other", "x", 1, 1, "")]), store.cells_path, store.buckets)
+
+
+def test_buckets_grow_with_the_store(spark):
+    cells = spark.range(4_500_000).selectExpr(
+        "string(id) AS row_key", "'arrest' AS family", "'name' AS qualifier", "1L AS version", "id AS seq", "binary('x') AS value"
+    )
+    assert bookings.BookingStore(spark, run_folder(spark, "test_buckets")).create(cells).buckets == 9
