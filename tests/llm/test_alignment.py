@@ -78,3 +78,8 @@ def test_tables_without_tokens(spark):
     empty = spark.createDataFrame([(1, None), (1, ""), (None, None)], "doc_id long, text string")
     assert {tuple(r)[1:] for r in alignment.align_documents(empty, digest=True).collect()} == {(0, 0, 0, 0, 0, 0, "")}
     assert alignment.align_documents(empty.limit(0)).count() == 0
+
+
+def test_one_block_at_a_time_reaches_memory(spark):
+    found = alignment.align_documents(spark.createDataFrame([(1, "The cat"), (2, "the mat")], "doc_id long, text string"))
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().optimizedPlan().toString()
