@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratoflow.llm.batches import text_slices
-from stratoflow.llm.encoding import WordEncoder
+from stratoflow.llm.encoding import worker_encoder
 
 RANK_BITS = 512  # the directory has one entry for so many bits of a bitmap
 
@@ -86,7 +86,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = WordEncoder(tokenizer, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, start = worker_encoder(tokenizer, end_id), TaskContext.get().partitionId(), 0
         for batch in text_slices(batches, "text"):
             ids, bounds = encoder.encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_pylist([{

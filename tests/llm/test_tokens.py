@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from stratoflow.llm import packing, token_store
-from stratoflow.llm.encoding import WordEncoder, tokenizer_spec
+from stratoflow.llm.encoding import WordEncoder, tokenizer_spec, worker_encoder
 from stratoflow.session import run_folder
 
 # made-up texts: nulls, signs, special token names, scripts whose case folds oddly, repeats
@@ -37,6 +37,23 @@ def test_words_encode_as_whole_texts(spec):
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [plain_ids(spec, t, 1) for t in texts]
 
 
+def test_signs_behind_words_encode_as_in_whole_texts(spec):
+    # made-up words whose letters, marks, digits and signs meet in unusual ways
+    text = "don't, 's' a's. x' e\u0301, n\u0303o! é!? a², 12. ½; “so”, “,. ß... µ: <|endoftext|>, <|endoftext|>a. a<|b|> Ä. ŉ, и. ... a.b, -a-"
+    texts = [text, text.replace("<|", "<"), *text.split()]
+    ids, bounds = WordEncoder(spec, 1).encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [plain_ids(spec, t, 1) for t in texts]
+
+
+def test_a_word_is_learned_once_whatever_signs_follow(spec, monkeypatch):
+    learned = []
+    monkeypatch.setattr(WordEncoder, "_learn", lambda self, words, learn=WordEncoder._learn: (learned.extend(words), learn(self, words)))
+    worker_encoder.cache_clear()
+    for text in ("river, river. River!", "(river) river"):  # as two tasks of one worker
+        worker_encoder(spec, 1).encode([text])
+    assert learned.count("river") == 1 and not {"river,", "river.", "river!"} & set(learned)
+
+
 @pytest.mark.parametrize("ids", [[], [0], [255, 256, 0, 65_535, 65_536, 2**32 - 1], list(range(0, 90_000, 7))])
 def test_levels_round_trip_and_give_single_tokens(ids):
     levels = token_store.encode_levels(np.array(ids, np.uint32))
