@@ -49,10 +49,9 @@ def start_snapshot_poll(spark: SparkSession, places: DataFrame, url_template: st
     distributed job.  Stop the returned query to end the polling.
     """
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-    chosen = places.select("place_id", "query")
 
     def poll(_ticks: DataFrame, poll_id: int) -> None:
-        fetched = fetch_documents(chosen, url_template, concurrency)
+        fetched = fetch_documents(places, url_template, concurrency)
         snapshot_fields(fetched).withColumn("poll_id", F.lit(poll_id).cast("long")).write.mode(
             "append"
         ).parquet(table)

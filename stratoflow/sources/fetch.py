@@ -13,6 +13,7 @@ callers should land what they fetched before loading it.
 
 from __future__ import annotations
 
+import string
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -49,17 +50,16 @@ def _fetcher(template: str, timeout: float):
         import datetime as dt
 
         for batch in batches:
-            ids = batch.column("place_id").to_pylist()
-            queries = batch.column("query").to_pylist()
             bodies, errors, times = [], [], []
-            for pid, q in zip(ids, queries):
-                url = template.format(query=urllib.parse.quote(q or "", safe=","), place_id=pid)
-                body, err = _fetch_one(url, timeout)
+            for row in batch.to_pylist():
+                pid = row.pop("place_id")
+                texts = {name: urllib.parse.quote(text or "", safe=",") for name, text in row.items()}
+                body, err = _fetch_one(template.format(place_id=pid, **texts), timeout)
                 bodies.append(body)
                 errors.append(err)
                 times.append(dt.datetime.now(dt.timezone.utc))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(queries, pa.string()),
+                [batch.column("place_id"), batch.column("query"),
                  pa.array(times, pa.timestamp("us", tz="UTC")),
                  pa.array(bodies, pa.string()), pa.array(errors, pa.string())],
                 names=[f.name for f in FETCH_SCHEMA.fields],
@@ -71,8 +71,13 @@ def fetch_documents(places: DataFrame, url_template: str, concurrency: int = 8,
                     timeout: float = 10.0) -> DataFrame:
     """One fetch per place of ``places`` (``place_id``, ``query``) from ``url_template``.
 
-    ``{query}`` (URL-quoted) and ``{place_id}`` in the template are replaced per
-    place; at most ``concurrency`` requests run at once.
+    ``{place_id}``, ``{query}`` and the names of other columns of ``places``, such as
+    ``{lat},{lon}``, are replaced per place, texts URL-quoted; at most ``concurrency``
+    requests run at once.
     """
-    keys = places.select(F.col("place_id").cast("long"), F.col("query").cast("string"))
+    named = {field for _, field, _, _ in string.Formatter().parse(url_template)} - {"place_id", "query"}
+    keys = places.select(
+        F.col("place_id").cast("long"), F.col("query").cast("string"),
+        *[F.col(name).cast("string") for name in places.columns if name in named],
+    )
     return keys.repartition(concurrency).mapInArrow(_fetcher(url_template, timeout), FETCH_SCHEMA)
